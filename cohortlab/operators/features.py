@@ -118,7 +118,7 @@ def completion_pct(
     )
     cols = {out: pct}
     if infinite_flag:
-        cols[infinite_flag] = d.isNotNull() & (r == 0) & (d != 0) & F.lit(on_zero is None)
+        cols[infinite_flag] = F.coalesce((r == 0) & (d != 0), F.lit(False)) & F.lit(on_zero is None)
     result = df.withColumns(cols)
     return result if keep_inputs else result.drop(done, required)
 

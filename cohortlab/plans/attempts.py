@@ -18,7 +18,11 @@ from cohortlab.operators.terms import not_withdrawn
 from cohortlab.plans.ingest import current_attempts
 from cohortlab.sources import read_raw
 
-SIT = F.col("situacao")
+
+
+
+def _sit():
+    return F.col("situacao")
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,9 +56,9 @@ def course_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
     out = cur.groupBy("cod_disciplina", "periodo").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
-        F.count_if(SIT == academic.APPROVED).alias("n_aprovados"),
-        F.count_if(SIT.isin(*academic.FAILED_OUTCOMES)).alias("n_reprovados"),
-        F.count_if(SIT.isin(*academic.WITHDRAWN_OUTCOMES)).alias("n_desistencias"),
+        F.count_if(_sit() == academic.APPROVED).alias("n_aprovados"),
+        F.count_if(_sit().isin(*academic.FAILED_OUTCOMES)).alias("n_reprovados"),
+        F.count_if(_sit().isin(*academic.WITHDRAWN_OUTCOMES)).alias("n_desistencias"),
         F.avg(F.when(not_withdrawn("situacao", academic.WITHDRAWN_OUTCOMES), F.col("media_final"))).alias("media"),
     )
     rate = F.try_divide(F.col("n_aprovados").cast("double"), (F.col("n_aprovados") + F.col("n_reprovados")).cast("double"))
@@ -77,7 +81,7 @@ def repeat_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
     out = cur.groupBy("mat_id", "cod_disciplina").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
-        F.count_if(SIT == academic.APPROVED).alias("n_aprovacoes"),
+        F.count_if(_sit() == academic.APPROVED).alias("n_aprovacoes"),
         F.min("periodo").alias("primeiro_periodo"),
         F.max("periodo").alias("ultimo_periodo"),
     )
@@ -94,7 +98,7 @@ def top_failed_courses(spark: SparkSession, source_dir: str, k: int = 5) -> Data
         F.col("cod_departamento").isNotNull() & F.col("cod_disciplina").isNotNull()
     )
     per_course = cur.groupBy("cod_departamento", "cod_disciplina").agg(
-        F.count_if(SIT.isin(*academic.FAILED_OUTCOMES)).alias("n_reprovacoes"),
+        F.count_if(_sit().isin(*academic.FAILED_OUTCOMES)).alias("n_reprovacoes"),
         F.count(F.lit(1)).alias("n_tentativas"),
     ).where(F.col("n_reprovacoes") > 0)
     w = Window.partitionBy("cod_departamento").orderBy(F.desc("n_reprovacoes"), F.asc("cod_disciplina"))
@@ -107,8 +111,8 @@ def withdrawal_rate_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
     cur = _current(spark, source_dir)
     out = cur.groupBy("periodo").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
-        F.count_if(SIT == academic.WITHDRAWN).alias("n_trancadas"),
-        F.count_if(SIT == academic.CANCELLED).alias("n_canceladas"),
+        F.count_if(_sit() == academic.WITHDRAWN).alias("n_trancadas"),
+        F.count_if(_sit() == academic.CANCELLED).alias("n_canceladas"),
     )
     return out.withColumn(
         "pct_desistencia", (F.col("n_trancadas") + F.col("n_canceladas")) * 100 / F.col("n_tentativas")
@@ -122,7 +126,7 @@ def resit_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     out = cur.groupBy("cod_disciplina").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
         F.count_if(resit).alias("n_com_exame"),
-        F.count_if(resit & (SIT == academic.APPROVED)).alias("n_aprovados_com_exame"),
+        F.count_if(resit & (_sit() == academic.APPROVED)).alias("n_aprovados_com_exame"),
     )
     return out.withColumn(
         "taxa", F.try_divide(F.col("n_aprovados_com_exame").cast("double"), F.col("n_com_exame").cast("double"))

@@ -117,23 +117,26 @@ def final_running_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return final_scores(term_summary_plan(spark, source_dir))
 
 
-def rank_within(df: DataFrame, groups: list[str], score: str, out: str = "posicao") -> DataFrame:
+def rank_within(df: DataFrame, groups: list[str], score: str, out: str = "posicao", digits: int = 9) -> DataFrame:
     """Competition rank (1, 1, 3) by ``score`` descending within ``groups``,
     plus the group size ``n_coorte``.
 
-    Students are first counted per (group, score); the ranking window runs over
-    those counts, so tied students -- however many -- are one row, and the
-    result goes back with an equi-join on (group, score).
+    Scores are compared at ``digits`` decimal places, so two averages that are
+    equal but were summed in a different order still tie.  Students are first
+    counted per (group, score); the ranking window runs over those counts, so
+    tied students -- however many -- are one row, and the result goes back
+    with an equi-join on (group, score).
     """
-    per_score = df.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*groups).orderBy(F.desc(score))
+    keyed = df.withColumn("_score", F.round(score, digits))
+    per_score = keyed.groupBy(*groups, "_score").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*groups).orderBy(F.desc("_score"))
     above = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
     ranked = per_score.select(
-        *groups, score,
+        *groups, "_score",
         (F.coalesce(above, F.lit(0)) + 1).cast("int").alias(out),
         F.sum("_n").over(Window.partitionBy(*groups)).cast("long").alias("n_coorte"),
     )
-    return df.join(ranked, [*groups, score], "inner")
+    return keyed.join(ranked, [*groups, "_score"], "inner").drop("_score")
 
 
 def score_ranking(final: DataFrame, register: DataFrame) -> DataFrame:
