@@ -14,6 +14,7 @@ from cohortlab.operators.status import (
     merge_status,
     status_intervals,
 )
+from cohortlab.plans.merge import VersionedStore
 from cohortlab.plans.students import student_feature_plan
 from cohortlab.sources import new_run_dir, read_raw, write_table
 
@@ -43,21 +44,26 @@ def status_events_clean(spark: SparkSession, source_dir: str, out_dir: str | Non
     return write_table(log, f"{out_dir}/events")
 
 
-def merge_status_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str | None = None,
-                         state: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Apply arrival batches of raw events in order to a stored status table.
+def merge_status_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
+    """Apply arrival batches of raw events in order to the stored status table.
 
-    Every merge writes a new version of the table and of its applied-event
-    index and reads it back, so each batch starts from a short lineage.
-    Returns the final status table.
+    Every merge is stored as a new version of the table and of its
+    applied-event index and read back, so each batch starts from a short
+    lineage, and re-running a batch rewrites the same version.  Returns the
+    final status table.
     """
-    out_dir = out_dir or new_run_dir(spark, "current_status")
-    current, seen = state or empty_status(spark)
-    for k, batch in enumerate(batches):
+    store = VersionedStore(spark, out_dir, ("state", "seen"))
+    start = (store.latest() or -1) + 1
+    for k, batch in enumerate(batches, start=start):
+        prev = store.latest_before(k)
+        if prev is None:
+            current, seen = empty_status(spark)
+        else:
+            stored = store.read(prev)
+            current, seen = stored["state"], stored["seen"]
         current, seen = merge_status(current, seen, batch)
-        current = write_table(current, f"{out_dir}/v{k}/status")
-        seen = write_table(seen, f"{out_dir}/v{k}/seen")
-    return current.select(*STATUS_COLUMNS)
+        store.write(k, {"state": current, "seen": seen})
+    return store.read(store.latest())["state"].select(*STATUS_COLUMNS)
 
 
 def current_status_table(spark: SparkSession, source_dir: str) -> DataFrame:

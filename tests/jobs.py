@@ -1,6 +1,8 @@
 """Job name -> library function, for the tests."""
 
 from cohortlab.plans import approx, attempts, ingest, quality, risk, scores, status, students, timeline
+from cohortlab.streaming import attempts as attempt_streams
+from cohortlab.streaming import status as status_streams
 
 JOBS = {
     "course_pass_rates": attempts.course_pass_rates,
@@ -65,4 +67,7 @@ JOBS = {
     "admission_conflicts": quality.admission_conflicts,
     "invalid_term_rows": quality.invalid_term_rows,
     "current_status_upsert": status.current_status_table,
+    "attempts_stream_current": attempt_streams.attempts_stream_current,
+    "attempts_stream_course_stats": attempt_streams.attempts_stream_course_stats,
+    "status_stream_daily_counts": status_streams.status_stream_daily_counts,
 }
