@@ -2,9 +2,15 @@
 
 A table row is identified by a key; each version of it carries a version
 column (an export or posting time).  Exact copies of a version count once, and
-the latest version wins.  Both steps are grouped aggregations, so copies and
-versions are combined map-side before any shuffle: a key holding a large
-share of all rows costs one partial row per task, never one oversized group.
+the latest version wins.  Both are grouped aggregations that combine map-side,
+so a key holding a large share of all rows costs one partial row per task,
+never one oversized group:
+
+* the latest row comes from ``max_by`` over the raw rows (copies are
+  identical, so which copy wins does not matter);
+* the number of distinct versions comes from a hash aggregation over the two
+  narrow key columns, joined on the key -- both sides are already partitioned
+  by it.
 """
 
 from __future__ import annotations
@@ -27,12 +33,12 @@ def latest_versions(df: DataFrame, key: str, version: str, count_as: str | None
     keeps the input's columns in order.
     """
     others = [c for c in df.columns if c != key]
-    versions = distinct_versions(df.where(qcol(key).isNotNull()), key, version)
-    aggs = [F.max_by(F.struct(*[qcol(c) for c in others]), qcol(version)).alias("_row")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    latest = versions.groupBy(key).agg(*aggs)
+    keyed = df.where(qcol(key).isNotNull())
+    latest = keyed.groupBy(key).agg(F.max_by(F.struct(*[qcol(c) for c in others]), qcol(version)).alias("_row"))
     cols = [qcol(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in df.columns]
-    if count_as:
-        cols.append(F.col(count_as).cast("long"))
-    return latest.select(*cols)
+    if not count_as:
+        return latest.select(*cols)
+    counts = keyed.select(qcol(key), qcol(version)).distinct().groupBy(key).agg(
+        F.count(F.lit(1)).cast("long").alias(count_as)
+    )
+    return latest.join(counts, key, "inner").select(*cols, count_as)
