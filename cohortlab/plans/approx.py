@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans.ingest import current_attempts
+from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts
 from cohortlab.sources import read_raw
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps 5% error
@@ -35,7 +35,7 @@ def approx_distinct_students_per_course(spark: SparkSession, source_dir: str,
 def approx_grade_quantiles_by_course(spark: SparkSession, source_dir: str,
                                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimated grade quartiles of current attempts per course."""
-    cur = current_attempts(spark, source_dir).where(
+    cur = current_attempts(spark, source_dir, without=ANALYSIS_DROPS).where(
         F.col("cod_disciplina").isNotNull() & F.col("media_final").isNotNull()
     )
     q = F.percentile_approx("media_final", [0.25, 0.5, 0.75], accuracy)

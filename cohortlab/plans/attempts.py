@@ -15,7 +15,7 @@ from cohortlab import academic
 from cohortlab.functions import fold_semester, online_tag, term_code
 from cohortlab.operators.features import outcome_group as outcome_op, pass_margin as margin_op, resit_flag as resit_op
 from cohortlab.operators.terms import not_withdrawn
-from cohortlab.plans.ingest import current_attempts
+from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts
 from cohortlab.sources import read_raw
 
 
@@ -31,7 +31,7 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted current attempts with their folded term code ``periodo``."""
-    cur = current_attempts(spark, source_dir)
+    cur = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
     return cur.withColumn("periodo", term_code("ano", fold_semester("ano", "semestre")))
 
 

@@ -28,6 +28,8 @@ ATTEMPT_COLUMNS = [
     "situacao", "media_final", "exame_especial", "lancado_em", "observacao", "n_postagens",
 ]
 ACCEPTED, REJECTED = "aceito", "rejeitado"
+# Raw attempt columns no analysis reads (free-text remarks).
+ANALYSIS_DROPS = ("observacao",)
 
 
 def register_rule(programmes=academic.VALID_PROGRAMMES):
@@ -78,12 +80,14 @@ def attempt_state(raw: DataFrame) -> DataFrame:
     """Latest posting of every attempt, untidied, with ``n_postagens`` and
     ``motivo`` -- rejected attempts included."""
     latest = latest_versions(raw, "attempt_id", "lancado_em", count_as="n_postagens")
-    return latest.select(*ATTEMPT_COLUMNS).withColumn("motivo", attempt_rule())
+    return latest.select(*[c for c in ATTEMPT_COLUMNS if c in latest.columns]).withColumn("motivo", attempt_rule())
 
 
 def finish_attempts(state: DataFrame) -> DataFrame:
     """Accepted attempts of a state table, tidied (the current-attempts table)."""
-    return tidy_attempts(state.where(F.col("motivo").isNull())).select(*ATTEMPT_COLUMNS)
+    return tidy_attempts(state.where(F.col("motivo").isNull())).select(
+        *[c for c in ATTEMPT_COLUMNS if c in state.columns]
+    )
 
 
 def validate_attempts(raw: DataFrame) -> DataFrame:
@@ -103,9 +107,17 @@ def current_register(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted(validate_register(read_raw(spark, source_dir, "student_register")), REGISTER_COLUMNS)
 
 
-def current_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted current attempts (one row per attempt), as a plan."""
-    return finish_attempts(attempt_state(read_raw(spark, source_dir, "course_attempts")))
+def current_attempts(spark: SparkSession, source_dir: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted current attempts (one row per attempt), as a plan.
+
+    ``without`` names raw columns the caller does not need; they are pruned
+    before the latest-version aggregation, so long free text is not carried
+    through the shuffle.
+    """
+    raw = read_raw(spark, source_dir, "course_attempts")
+    if without:
+        raw = raw.drop(*without)
+    return finish_attempts(attempt_state(raw))
 
 
 def write_validated(validated: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Idempotent merges of arrival batches into stored tables.
 
-A stored table is kept with an index of the source rows already applied, so
-re-applying a batch changes nothing, and late rows older than the stored
-version never overwrite it.  ``VersionedStore`` keeps each merged version in
-its own folder: a version is written completely before it is used, and a
-replayed batch rewrites the same version, which makes micro-batch replays
-after a failure safe.
+A stored table is kept with the source rows already applied, so re-applying a
+batch changes nothing, and late rows older than the stored version never
+overwrite it.  ``VersionedStore`` keeps each merged version in its own folder:
+a version is used only once all its parts are written, and a replayed batch
+rewrites the same version, which makes micro-batch replays after a failure
+safe.
+
+For attempts, version k stores the batch's new distinct postings (``new``),
+the merged state and the batch's rejected postings.  The applied-posting index
+is the union of the ``new`` parts of earlier versions, so it grows by one
+batch per version instead of being rewritten.
 """
 
 from __future__ import annotations
@@ -13,33 +18,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.versions import latest_versions
 from cohortlab.plans.ingest import ATTEMPT_COLUMNS, attempt_rule, finish_attempts
 
 POSTING_KEY = ["attempt_id", "lancado_em"]
 
 
-def empty_attempt_state(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """An empty attempt state table and posting index."""
-    state = spark.createDataFrame(
-        [],
-        "attempt_id bigint, mat_id bigint, ano int, semestre int, cod_disciplina string, cod_departamento string, "
-        "carater string, situacao string, media_final double, exame_especial double, lancado_em timestamp_ntz, "
-        "observacao string, n_postagens bigint, motivo string",
-    )
-    return state, spark.createDataFrame([], "attempt_id bigint, lancado_em timestamp_ntz")
+ATTEMPT_STATE_SCHEMA = (
+    "attempt_id bigint, mat_id bigint, ano int, semestre int, cod_disciplina string, cod_departamento string, "
+    "carater string, situacao string, media_final double, exame_especial double, lancado_em timestamp_ntz, "
+    "observacao string, n_postagens bigint, motivo string"
+)
+
+
+def empty_attempt_state(spark: SparkSession) -> DataFrame:
+    """An empty attempt state table."""
+    return spark.createDataFrame([], ATTEMPT_STATE_SCHEMA)
+
+
+def new_postings(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Distinct postings of ``batch`` not among the ``seen`` posting keys."""
+    new = batch.select(*ATTEMPT_COLUMNS[:-1]).dropDuplicates(POSTING_KEY)
+    return new if seen is None else new.join(seen.select(*POSTING_KEY), POSTING_KEY, "left_anti")
 
 
-def merge_attempts(state: DataFrame, seen: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge raw postings into the attempt state table.
+def merge_attempts(state: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge distinct, not yet applied postings into the attempt state table.
 
     ``state`` holds the latest posting of every attempt (rejected ones
-    included, with ``motivo``) and ``seen`` the postings already applied.
-    Postings already seen are ignored; a newer posting replaces its attempt's
-    row, an older one only adds to ``n_postagens``.  Returns (state, seen).
+    included, with ``motivo``).  A newer posting replaces its attempt's row;
+    an older one only adds to ``n_postagens``.
     """
-    new = batch.select(*ATTEMPT_COLUMNS[:-1]).dropDuplicates(POSTING_KEY).join(seen, POSTING_KEY, "left_anti")
-    incoming = latest_versions(new, "attempt_id", "lancado_em", count_as="n_postagens")
+    posting_cols = ATTEMPT_COLUMNS[:-1]
+    others = [c for c in posting_cols if c != "attempt_id"]
+    # ``new`` holds distinct postings, so one aggregation gives both the latest
+    # posting and the number of new postings of each attempt.
+    incoming = new.groupBy("attempt_id").agg(
+        F.max_by(F.struct(*others), F.col("lancado_em")).alias("_row"), F.count(F.lit(1)).alias("n_postagens")
+    ).select("attempt_id", *[F.col(f"_row.{c}").alias(c) for c in others], "n_postagens")
     o, n = state.alias("o"), incoming.alias("n")
     merged = o.join(n, F.col("o.attempt_id") == F.col("n.attempt_id"), "full_outer")
     newer = F.col("o.attempt_id").isNull() | (
@@ -54,15 +69,14 @@ def merge_attempts(state: DataFrame, seen: DataFrame, batch: DataFrame) -> tuple
                          F.coalesce(F.col("n.n_postagens"), F.lit(0))).alias(c))
         else:
             cols.append(F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
-    out = merged.select(*cols).withColumn("motivo", attempt_rule())
-    return out, seen.unionByName(new.select(*POSTING_KEY))
+    return merged.select(*cols).withColumn("motivo", attempt_rule())
 
 
 class VersionedStore:
     """Versions of a set of tables under one folder: ``v<k>/<part>``.  Version
     k is complete once every part carries Spark's ``_SUCCESS`` marker."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: tuple[str, ...] = ("state", "seen")):
+    def __init__(self, spark: SparkSession, root: str, parts: tuple[str, ...]):
         self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
@@ -79,43 +93,55 @@ class VersionedStore:
         return [k for k in ks if self._complete(k)]
 
     def read(self, k: int) -> dict[str, DataFrame]:
-        return {p: self.spark.read.parquet(f"{self.root}/v{k}/{p}") for p in self.parts}
+        return {p: self.read_part(k, p) for p in self.parts}
+
+    def read_part(self, k: int, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v{k}/{part}")
+
+    def union(self, part: str, versions: list[int]) -> DataFrame | None:
+        """One part of several versions read as one table (None if no version)."""
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[f"{self.root}/v{k}/{part}" for k in versions])
 
     def latest(self) -> int | None:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def before(self, k: int) -> list[int]:
+        return [v for v in self.versions() if v < k]
+
     def latest_before(self, k: int) -> int | None:
-        earlier = [v for v in self.versions() if v < k]
+        earlier = self.before(k)
         return earlier[-1] if earlier else None
 
+    def write_part(self, k: int, part: str, df: DataFrame) -> DataFrame:
+        """Write one part of version k (replacing a partial or replayed one) and read it back."""
+        df.write.mode("overwrite").parquet(f"{self.root}/v{k}/{part}")
+        return self.read_part(k, part)
+
     def write(self, k: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write version k (replacing a partial or replayed one) and read it back."""
-        for p in self.parts:
-            tables[p].write.mode("overwrite").parquet(f"{self.root}/v{k}/{p}")
-        return self.read(k)
+        return {p: self.write_part(k, p, tables[p]) for p in self.parts}
 
 
-ATTEMPT_PARTS = ("state", "seen", "quarantine")
+ATTEMPT_PARTS = ("new", "state", "quarantine")
 
 
 def merge_attempt_version(store: VersionedStore, k: int, batch: DataFrame) -> dict[str, DataFrame]:
-    """Merge ``batch`` into the latest stored version before k; store it as k.
+    """Merge ``batch`` into the latest complete version before k; store it as k.
 
-    The quarantine part holds the batch's postings that became their attempt's
-    latest posting and are rejected.
+    Parts are written in order -- new postings, state, quarantine -- each read
+    back before the next is computed, so no stage runs twice.  The quarantine
+    holds the batch's postings that became their attempt's latest posting and
+    are rejected.
     """
-    prev = store.latest_before(k)
-    if prev is None:
-        state, seen = empty_attempt_state(store.spark)
-    else:
-        stored = store.read(prev)
-        state, seen = stored["state"], stored["seen"]
-    new_state, new_seen = merge_attempts(state, seen, batch)
-    rejected = new_state.where(F.col("motivo").isNotNull()).join(
-        batch.select(*POSTING_KEY).distinct(), POSTING_KEY, "left_semi"
-    )
-    return store.write(k, {"state": new_state, "seen": new_seen, "quarantine": rejected})
+    earlier = store.before(k)
+    state = store.read_part(earlier[-1], "state") if earlier else empty_attempt_state(store.spark)
+    new = store.write_part(k, "new", new_postings(batch, store.union("new", earlier)))
+    merged = store.write_part(k, "state", merge_attempts(state, new))
+    rejected = merged.where(F.col("motivo").isNotNull()).join(new.select(*POSTING_KEY), POSTING_KEY, "left_semi")
+    quarantine = store.write_part(k, "quarantine", rejected)
+    return {"new": new, "state": merged, "quarantine": quarantine, "previous": state}
 
 
 def merge_attempt_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
@@ -125,4 +151,4 @@ def merge_attempt_batches(spark: SparkSession, batches: list[DataFrame], out_dir
     start = (store.latest() or -1) + 1
     for k, batch in enumerate(batches, start=start):
         merge_attempt_version(store, k, batch)
-    return finish_attempts(store.read(store.latest())["state"])
+    return finish_attempts(store.read_part(store.latest(), "state"))

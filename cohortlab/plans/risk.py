@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import academic
-from cohortlab.plans.ingest import current_attempts, current_register
+from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts, current_register
 from cohortlab.plans.scores import final_scores, term_summary
 from cohortlab.plans.status import current_status_table
 from cohortlab.plans.students import student_features
@@ -38,7 +38,7 @@ def risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per accepted student: model features, current status and label
     (1 left, 0 graduated, null otherwise)."""
     register = current_register(spark, source_dir)
-    attempts = current_attempts(spark, source_dir)
+    attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
     students = student_features(register, read_raw(spark, source_dir, "course_attempts"))
     summary = term_summary(attempts, register)
     final = final_scores(summary)

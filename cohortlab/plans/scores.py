@@ -16,6 +16,7 @@ from cohortlab.operators.features import outcome_group, pass_margin, resit_flag
 from cohortlab.operators.terms import DEPARTMENT_COUNTS, KIND_COUNTS, OUTCOME_COUNTS, RunningScore, TermMean, term_table
 from cohortlab.operators.timeline import with_term_columns
 from cohortlab.plans.ingest import (
+    ANALYSIS_DROPS,
     ATTEMPT_COLUMNS,
     REGISTER_COLUMNS,
     current_attempts,
@@ -51,7 +52,8 @@ def attempt_features(attempts: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def attempt_feature_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attempt_features(current_attempts(spark, source_dir), current_register(spark, source_dir))
+    attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
+    return attempt_features(attempts, current_register(spark, source_dir))
 
 
 def attempt_feature_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,12 +80,14 @@ def term_summary(attempts: DataFrame, register: DataFrame) -> DataFrame:
     """One row per accepted student and attended term: the term table of the
     attempt feature table, with the term's attempt count and online flag."""
     rows = outcome_group(with_term_columns(attempts))
-    students = register.select(S).where(F.col(S).isNotNull())
-    rows = rows.join(students, S, "left_semi")
     table, _ = term_table(
         rows, S, T, counts=COUNTS, mean=TermMean(), running=RunningScore(), ordinal=O,
         extra={"n_tentativas": F.count(F.lit(1)), "online": F.max(F.col("tag_online") == "1")},
     )
+    # Keep accepted students after aggregating: the term table is far smaller
+    # than the rows, and a student's terms do not depend on other students.
+    students = register.select(S).where(F.col(S).isNotNull())
+    table = table.join(students, S, "left_semi")
     return table.select(
         S, O, T, F.coalesce("online", F.lit(False)).alias("online"), "n_tentativas", *COUNT_COLUMNS,
         F.col("_smax").alias("coeficiente_semestral"), "coeficiente_acumulado",
@@ -91,7 +95,8 @@ def term_summary(attempts: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def term_summary_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return term_summary(current_attempts(spark, source_dir), current_register(spark, source_dir))
+    attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
+    return term_summary(attempts, current_register(spark, source_dir))
 
 
 def student_term_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,7 +154,7 @@ def score_ranking(final: DataFrame, register: DataFrame) -> DataFrame:
 def cohort_score_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students ranked by final running score within programme and admission year."""
     register = current_register(spark, source_dir)
-    final = final_scores(term_summary(current_attempts(spark, source_dir), register))
+    final = final_scores(term_summary(current_attempts(spark, source_dir, without=ANALYSIS_DROPS), register))
     return score_ranking(final, register)
 
 

@@ -63,7 +63,7 @@ def merge_status_batches(spark: SparkSession, batches: list[DataFrame], out_dir:
             current, seen = stored["state"], stored["seen"]
         current, seen = merge_status(current, seen, batch)
         store.write(k, {"state": current, "seen": seen})
-    return store.read(store.latest())["state"].select(*STATUS_COLUMNS)
+    return store.read_part(store.latest(), "state").select(*STATUS_COLUMNS)
 
 
 def current_status_table(spark: SparkSession, source_dir: str) -> DataFrame:

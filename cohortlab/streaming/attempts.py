@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlab import academic
 from cohortlab.functions import fold_semester, term_code
 from cohortlab.plans.ingest import finish_attempts
-from cohortlab.plans.merge import ATTEMPT_PARTS, POSTING_KEY, VersionedStore, empty_attempt_state, merge_attempts
+from cohortlab.plans.merge import ATTEMPT_PARTS, VersionedStore, empty_attempt_state, merge_attempt_version
 from cohortlab.sources import new_run_dir
 from cohortlab.streaming.sources import read_stream, table_location
 
@@ -43,32 +43,19 @@ def _empty_stats(spark: SparkSession) -> DataFrame:
 
 def upsert_batch(store: VersionedStore, batch: DataFrame, batch_id: int, with_stats: bool = False) -> None:
     """Merge one micro-batch into the stored attempt state (and statistics)."""
-    spark = store.spark
-    prev = store.latest_before(batch_id)
-    if prev is None:
-        state, seen = empty_attempt_state(spark)
-        stats = _empty_stats(spark)
-    else:
-        stored = store.read(prev)
-        state, seen = stored["state"], stored["seen"]
-        stats = stored.get("stats")
-    new_state, new_seen = merge_attempts(state, seen, batch)
-    keys = batch.select(*POSTING_KEY).distinct()
-    parts = {
-        "state": new_state,
-        "seen": new_seen,
-        "quarantine": new_state.where(F.col("motivo").isNotNull()).join(keys, POSTING_KEY, "left_semi"),
-    }
-    if with_stats:
-        touched = keys.select("attempt_id").distinct()
-        delta = _contributions(new_state.join(touched, "attempt_id", "left_semi"), 1).unionByName(
-            _contributions(state.join(touched, "attempt_id", "left_semi"), -1)
-        )
-        summed = stats.unionByName(delta).groupBy("cod_disciplina", "periodo").agg(
-            F.sum("n_tentativas").alias("n_tentativas"), F.sum("n_aprovados").alias("n_aprovados")
-        )
-        parts["stats"] = summed.where(F.col("n_tentativas") != 0)
-    store.write(batch_id, parts)
+    parts = merge_attempt_version(store, batch_id, batch)
+    if not with_stats:
+        return
+    earlier = store.before(batch_id)
+    stats = store.read_part(earlier[-1], "stats") if earlier else _empty_stats(store.spark)
+    touched = parts["new"].select("attempt_id").distinct()
+    delta = _contributions(parts["state"].join(touched, "attempt_id", "left_semi"), 1).unionByName(
+        _contributions(parts["previous"].join(touched, "attempt_id", "left_semi"), -1)
+    )
+    summed = stats.unionByName(delta).groupBy("cod_disciplina", "periodo").agg(
+        F.sum("n_tentativas").alias("n_tentativas"), F.sum("n_aprovados").alias("n_aprovados")
+    )
+    store.write_part(batch_id, "stats", summed.where(F.col("n_tentativas") != 0))
 
 
 def run_attempt_stream(spark: SparkSession, postings: DataFrame, out_dir: str, with_stats: bool = False,
@@ -89,8 +76,8 @@ def run_attempt_stream(spark: SparkSession, postings: DataFrame, out_dir: str, w
 def current_table(store: VersionedStore) -> DataFrame:
     k = store.latest()
     if k is None:
-        return finish_attempts(empty_attempt_state(store.spark)[0])
-    return finish_attempts(store.read(k)["state"])
+        return finish_attempts(empty_attempt_state(store.spark))
+    return finish_attempts(store.read_part(k, "state"))
 
 
 def attempts_stream_current(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -114,4 +101,4 @@ def attempts_stream_course_stats(spark: SparkSession, source_dir: str, out_dir:
     k = store.latest()
     if k is None:
         return _empty_stats(spark)
-    return store.read(k)["stats"].select("cod_disciplina", "periodo", "n_tentativas", "n_aprovados")
+    return store.read_part(k, "stats").select("cod_disciplina", "periodo", "n_tentativas", "n_aprovados")

@@ -79,9 +79,10 @@ def test_attempt_stream_restart(spark):
     assert same(current_table(store), current_attempts(spark, data_dir("odd")))
     k = store.latest()
     replay = spark.read.parquet(f"{inbox}/b")
-    before = store.read(k)["stats"]
+    before = store.read_part(k, "stats")
     upsert_batch(store, replay, k + 1, with_stats=True)
-    assert same(store.read(k + 1)["stats"], before)
+    assert same(store.read_part(k + 1, "stats"), before)
+    assert same(current_table(store), current_attempts(spark, data_dir("odd")))
 
 
 def test_daily_counts_restart_counts_once(spark):
