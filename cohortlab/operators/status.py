@@ -3,10 +3,11 @@ idempotent merge of arrival batches) and validity intervals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions import tidy_code
+from cohortlab.operators.sequence import with_neighbours
 
 EVENT_ORDER = ("vigente_desde", "recebido_em", "event_id")
 STATUS_COLUMNS = ["mat_id", "situacao_atual", "vigente_desde", "event_id", "n_eventos"]
@@ -72,18 +73,20 @@ def status_intervals(events: DataFrame) -> DataFrame:
 
     Events are ordered by effective time, arrival time and event id; an event
     opens an interval unless its status equals the previous event's.  The
-    interval ends where the student's next interval starts.
+    interval ends where the student's next interval starts.  Neighbours come
+    from a range-partitioned scan (``with_neighbours``), so a student with a
+    very long history is spread over several tasks.  ``_de`` is the status of
+    the previous interval (null for the first).
     """
-    w = Window.partitionBy("mat_id").orderBy(*EVENT_ORDER)
-    prev = F.lag("situacao_nova").over(w)
-    opened = events.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("situacao_nova"))
+    order = list(EVENT_ORDER)
+    events = with_neighbours(events, "mat_id", order, ["situacao_nova"])
+    prev = F.col("_prev.situacao_nova")
+    opened = events.where(F.col("_prev").isNull() | (prev != F.col("situacao_nova"))).select(
+        "mat_id", "event_id", "situacao_nova", "vigente_desde", "recebido_em", prev.alias("_de")
     )
-    w2 = Window.partitionBy("mat_id").orderBy(*EVENT_ORDER)
-    nxt = F.lead("vigente_desde").over(w2)
-    return opened.select(
+    intervals = with_neighbours(opened, "mat_id", order, ["vigente_desde"])
+    return intervals.select(
         "mat_id", "event_id", F.col("situacao_nova").alias("situacao"),
-        F.col("vigente_desde").alias("valido_desde"), nxt.alias("valido_ate"),
-        F.lead("event_id").over(w2).isNull().alias("atual"),
-        F.col("_prev").alias("_de"),
+        F.col("vigente_desde").alias("valido_desde"), F.col("_next.vigente_desde").alias("valido_ate"),
+        F.col("_next").isNull().alias("atual"), "_de",
     )
