@@ -66,3 +66,34 @@ def with_neighbours(
         }
     )
     return out.drop("_pid", "_pos", "_row", "_lp", "_ln", "_ep", "_en")
+
+
+def running_totals(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence,
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same group that
+    come strictly before each row in ``order`` (0 for the first).
+
+    ``order`` (columns or sort expressions) must be a total order within each
+    group.  Rows are range-partitioned on (groups, order), so a large group is
+    split over several tasks; each partition sums locally, and per-partition
+    group totals -- at most one row per partition and group -- give the offsets.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *groups, *order).sortWithinPartitions(*groups, *order)
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    work_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    local = Window.partitionBy("_pid", *groups).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    inside = tagged.withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    totals = tagged.groupBy("_pid", *groups).agg(F.sum(value).alias("_t"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *groups, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    joined = inside.join(offsets, ["_pid", *groups], "inner")
+    return joined.withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_pos", "_local", "_off")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import academic
 from cohortlab.operators.features import outcome_group, pass_margin, resit_flag
+from cohortlab.operators.sequence import running_totals
 from cohortlab.operators.terms import DEPARTMENT_COUNTS, KIND_COUNTS, OUTCOME_COUNTS, RunningScore, TermMean, term_table
 from cohortlab.operators.timeline import with_term_columns
 from cohortlab.plans.ingest import (
@@ -128,18 +129,17 @@ def rank_within(df: DataFrame, groups: list[str], score: str, out: str = "posica
 
     Scores are compared at ``digits`` decimal places, so two averages that are
     equal but were summed in a different order still tie.  Students are first
-    counted per (group, score); the ranking window runs over those counts, so
-    tied students -- however many -- are one row, and the result goes back
-    with an equi-join on (group, score).
+    counted per (group, score); the rank is 1 + the number of students with a
+    higher score, a running total over those counts computed by a
+    range-partitioned scan, so a large group is never one task.  The result
+    goes back with an equi-join on (group, score).
     """
     keyed = df.withColumn("_score", F.round(score, digits))
     per_score = keyed.groupBy(*groups, "_score").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*groups).orderBy(F.desc("_score"))
-    above = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_score.select(
-        *groups, "_score",
-        (F.coalesce(above, F.lit(0)) + 1).cast("int").alias(out),
-        F.sum("_n").over(Window.partitionBy(*groups)).cast("long").alias("n_coorte"),
+    ranked = running_totals(per_score, groups, [F.desc("_score")], "_n", "_above")
+    sizes = per_score.groupBy(*groups).agg(F.sum("_n").cast("long").alias("n_coorte"))
+    ranked = ranked.join(sizes, list(groups), "inner").select(
+        *groups, "_score", (F.col("_above") + 1).cast("int").alias(out), "n_coorte"
     )
     return keyed.join(ranked, [*groups, "_score"], "inner").drop("_score")
 

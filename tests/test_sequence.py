@@ -25,3 +25,24 @@ def test_neighbours_with_a_hot_key(spark):
         for i, t in enumerate(ts):
             want[t] = (ts[i - 1] if i > 0 else None, ts[i + 1] if i + 1 < len(ts) else None)
     assert len(rows) == n and got == want
+
+
+def test_running_totals_with_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlab.operators.sequence import running_totals
+
+    rng = np.random.default_rng(5)
+    n = 4000
+    groups = np.where(rng.random(n) < 0.6, 0, rng.integers(1, 30, n))
+    pdf = pd.DataFrame({"g": groups.astype("int64"), "s": rng.permutation(n).astype("float64"),
+                        "c": rng.integers(1, 4, n).astype("int64")})
+    rows = running_totals(spark.createDataFrame(pdf), ["g"], [F.desc("s")], "c", "above", partitions=16).collect()
+    got = {r["s"]: r["above"] for r in rows}
+    want = {}
+    for _, g in pdf.sort_values(["g", "s"], ascending=[True, False]).groupby("g"):
+        acc = 0
+        for s, c in zip(g["s"], g["c"]):
+            want[s] = acc
+            acc += c
+    assert len(rows) == n and got == want
