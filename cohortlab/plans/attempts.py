@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab import academic
 from cohortlab.functions import fold_semester, online_tag, term_code
 from cohortlab.operators.features import outcome_group as outcome_op, pass_margin as margin_op, resit_flag as resit_op
+from cohortlab.operators.sequence import running_totals
 from cohortlab.operators.terms import not_withdrawn
 from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts
 from cohortlab.sources import read_raw
@@ -91,8 +92,9 @@ def repeat_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_failed_courses(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Per department, the ``k`` courses with the most failed attempts.
 
-    The ranking window runs over the (department, course) aggregate, whose size
-    is bounded by the course list, not by the attempts.
+    Positions come from a running count over the (department, course)
+    aggregate in (failures descending, course) order, computed by a
+    range-partitioned scan, so no department is ever one task.
     """
     cur = _current(spark, source_dir).where(
         F.col("cod_departamento").isNotNull() & F.col("cod_disciplina").isNotNull()
@@ -100,9 +102,10 @@ def top_failed_courses(spark: SparkSession, source_dir: str, k: int = 5) -> Data
     per_course = cur.groupBy("cod_departamento", "cod_disciplina").agg(
         F.count_if(_sit().isin(*academic.FAILED_OUTCOMES)).alias("n_reprovacoes"),
         F.count(F.lit(1)).alias("n_tentativas"),
-    ).where(F.col("n_reprovacoes") > 0)
-    w = Window.partitionBy("cod_departamento").orderBy(F.desc("n_reprovacoes"), F.asc("cod_disciplina"))
-    ranked = per_course.withColumn("posicao", F.row_number().over(w).cast("int")).where(F.col("posicao") <= k)
+    ).where(F.col("n_reprovacoes") > 0).withColumn("_one", F.lit(1))
+    order = [F.desc("n_reprovacoes"), F.asc("cod_disciplina")]
+    ranked = running_totals(per_course, ["cod_departamento"], order, "_one", "_before")
+    ranked = ranked.withColumn("posicao", (F.col("_before") + 1).cast("int")).where(F.col("posicao") <= k)
     return ranked.select("cod_departamento", "posicao", "cod_disciplina", "n_reprovacoes", "n_tentativas")
 
 
