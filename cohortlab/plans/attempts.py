@@ -171,3 +171,24 @@ def term_enrolment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("cod_disciplina").alias("n_disciplinas"),
         F.count_if("_online").alias("n_online"),
     )
+
+
+def first_attempt_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course, how many students passed it at their first attempt.
+
+    A student's first attempt at a course is the current attempt with the
+    smallest folded term, ties broken by attempt id.  ``taxa_primeira`` is the
+    share of the course's students whose first attempt was APROVADO.
+    """
+    cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
+    first = cur.groupBy("mat_id", "cod_disciplina").agg(
+        F.min_by(F.col("situacao"), F.struct("periodo", "attempt_id")).alias("_first"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    passed = F.coalesce(F.col("_first") == academic.APPROVED, F.lit(False))
+    out = first.groupBy("cod_disciplina").agg(
+        F.count(F.lit(1)).alias("n_alunos"),
+        F.count_if(passed).alias("n_aprovados_primeira"),
+        F.count_if(F.col("_n") > 1).alias("n_repetentes"),
+    )
+    return out.withColumn("taxa_primeira", F.col("n_aprovados_primeira") / F.col("n_alunos"))

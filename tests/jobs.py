@@ -66,6 +66,7 @@ JOBS = {
     "term_enrolment_counts": attempts.term_enrolment_counts,
     "admission_conflicts": quality.admission_conflicts,
     "invalid_term_rows": quality.invalid_term_rows,
+    "first_attempt_pass_rates": attempts.first_attempt_pass_rates,
     "current_status_upsert": status.current_status_table,
     "attempts_stream_current": attempt_streams.attempts_stream_current,
     "attempts_stream_course_stats": attempt_streams.attempts_stream_course_stats,
