@@ -10,7 +10,8 @@ never one oversized group:
   identical, so which copy wins does not matter);
 * the number of distinct versions comes from a hash aggregation over the two
   narrow key columns, joined on the key -- both sides are already partitioned
-  by it.
+  by it.  The join is a left join on a right side unique in the key, so when
+  a caller never reads the count the optimizer removes that branch entirely.
 """
 
 from __future__ import annotations
@@ -41,4 +42,4 @@ def latest_versions(df: DataFrame, key: str, version: str, count_as: str | None
     counts = keyed.select(qcol(key), qcol(version)).distinct().groupBy(key).agg(
         F.count(F.lit(1)).cast("long").alias(count_as)
     )
-    return latest.join(counts, key, "inner").select(*cols, count_as)
+    return latest.join(counts, key, "left").select(*cols, count_as)

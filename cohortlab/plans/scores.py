@@ -30,6 +30,7 @@ from cohortlab.plans.ingest import (
 from cohortlab.plans.students import student_feature_plan
 from cohortlab.plans.timeline import timeline
 from cohortlab.sources import new_run_dir, read_raw, write_table
+from cohortlab.sources.store import work_root
 
 S, T, O = academic.STUDENT, academic.TERM, academic.ORDINAL
 COUNTS = (OUTCOME_COUNTS, DEPARTMENT_COUNTS, KIND_COUNTS)
@@ -132,9 +133,12 @@ def rank_within(df: DataFrame, groups: list[str], score: str, out: str = "posica
     counted per (group, score); the rank is 1 + the number of students with a
     higher score, a running total over those counts computed by a
     range-partitioned scan, so a large group is never one task.  The result
-    goes back with an equi-join on (group, score).
+    goes back with an equi-join on (group, score).  The scored rows are used
+    twice (counted, then joined back), so they are checkpointed once into the
+    session's shared folder rather than computed twice.
     """
-    keyed = df.withColumn("_score", F.round(score, digits))
+    work_root(df.sparkSession)
+    keyed = df.withColumn("_score", F.round(score, digits)).checkpoint(eager=True)
     per_score = keyed.groupBy(*groups, "_score").agg(F.count(F.lit(1)).alias("_n"))
     ranked = running_totals(per_score, groups, [F.desc("_score")], "_n", "_above")
     sizes = per_score.groupBy(*groups).agg(F.sum("_n").cast("long").alias("n_coorte"))
