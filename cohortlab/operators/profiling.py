@@ -85,24 +85,31 @@ def null_report(df: DataFrame, threshold: float = 5.0, table: str | None = None)
 def quality_scorecard(df: DataFrame, table: str) -> DataFrame:
     """One row: rows, distinct rows (nulls equal), distinct first-column values,
     first-column values found in more than one distinct row, and columns with
-    at least one null."""
+    at least one null.
+
+    One scan and three aggregations that combine map-side: rows are counted
+    per distinct row, distinct rows per first-column value, and those per-key
+    figures are summed into the single output row.
+    """
     key = df.columns[0]
-    counts = df.agg(
-        F.count(F.lit(1)).alias("n_linhas"),
+    copies = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = copies.groupBy(qcol(key).alias("_k")).agg(
+        F.sum("_copies").alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
         *[F.max(qcol(c).isNull()).alias(f"_null{i}") for i, c in enumerate(df.columns)],
     )
-    n_null_cols = sum((F.coalesce(F.col(f"_null{i}"), F.lit(False)).cast("int") for i in range(len(df.columns))),
-                      F.lit(0))
-    distinct_rows = df.distinct()
-    per_key = distinct_rows.groupBy(qcol(key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = per_key.agg(
+    totals = per_key.agg(
+        F.sum("_n").alias("n_linhas"),
         F.sum("_rows").alias("n_distintas"),
         F.count("_k").alias("n_chaves"),
         F.count(F.when(F.col("_k").isNotNull() & (F.col("_rows") > 1), 1)).alias("n_chaves_repetidas"),
+        *[F.max(f"_null{i}").alias(f"_null{i}") for i in range(len(df.columns))],
     )
-    return counts.crossJoin(keys).select(
+    n_null_cols = sum((F.coalesce(F.col(f"_null{i}"), F.lit(False)).cast("int") for i in range(len(df.columns))),
+                      F.lit(0))
+    return totals.select(
         F.lit(table).alias("tabela"),
-        F.col("n_linhas").cast("long"),
+        F.coalesce(F.col("n_linhas"), F.lit(0)).cast("long").alias("n_linhas"),
         F.coalesce(F.col("n_distintas"), F.lit(0)).cast("long").alias("n_distintas"),
         F.col("n_chaves").cast("long"),
         F.col("n_chaves_repetidas").cast("long"),

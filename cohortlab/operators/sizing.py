@@ -1,0 +1,22 @@
+"""Broadcast of a join side only when its size is checked.
+
+A broadcast copies one side of a join to every executor, so it is safe only
+for a side whose size does not grow with the data.  ``bounded_broadcast``
+proves the bound at run time by counting at most ``max_rows + 1`` rows of the
+side (a cheap job on a small table); beyond the bound the side is returned
+unchanged and the planner falls back to a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
