@@ -168,3 +168,45 @@ def with_term_columns(df: DataFrame, year: str = academic.YEAR, semester: str =
 def replicate(df: DataFrame, times: Column) -> DataFrame:
     """Repeat every row ``times`` times (a join with that many equal rows)."""
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop("_copy")
+
+
+def regular_index(year: str | Column, semester: str | Column) -> Column:
+    """Position of a term on the calendar of regular semesters.
+
+    Semester 1 of a year is ``2 * year``, semester 2 is ``2 * year + 1``; the
+    special terms (3 and 4) come after semester 2 of their year and before the
+    next semester 1, so they take the index of semester 2.
+    """
+    year = qcol(year) if isinstance(year, str) else year
+    semester = qcol(semester) if isinstance(semester, str) else semester
+    return year * 2 + F.least(semester, F.lit(2)) - 1
+
+
+def term_gaps(
+    df: DataFrame,
+    entity: str = academic.STUDENT,
+    year: str = academic.YEAR,
+    semester: str = "semestre_ajustado",
+) -> DataFrame:
+    """Per entity, the interruptions between consecutive attended terms.
+
+    The rows are reduced to the distinct (entity, year, semester) terms first;
+    the gap before each term is the number of regular semesters skipped since
+    the previous one (0 when adjacent or in the same regular slot).  The
+    window runs on that term table, whose groups the calendar bounds.
+    """
+    keyed = _keyed(df, entity, year, semester)
+    terms = keyed.select(qcol(entity), qcol(year), qcol(semester)).distinct()
+    idx = regular_index(year, semester)
+    w = Window.partitionBy(entity).orderBy(year, semester)
+    terms = terms.withColumns({"_idx": idx, "_code": term_code(year, semester)})
+    terms = terms.withColumn("_gap", F.coalesce(F.greatest(F.col("_idx") - F.lag("_idx").over(w) - 1, F.lit(0)),
+                                                F.lit(0)))
+    return terms.groupBy(entity).agg(
+        F.count(F.lit(1)).alias("n_periodos"),
+        F.min("_code").alias("primeiro_periodo"),
+        F.max("_code").alias("ultimo_periodo"),
+        F.count_if(F.col("_gap") > 0).alias("n_interrupcoes"),
+        F.sum("_gap").cast("long").alias("semestres_sem_matricula"),
+        F.max("_gap").cast("int").alias("maior_interrupcao"),
+    )

@@ -16,7 +16,8 @@ from cohortlab.operators.features import (
     fill_entrance_exam as fill_op,
     nearby_city_flag as nearby_op,
 )
-from cohortlab.plans.ingest import current_register
+from cohortlab.operators.timeline import term_gaps
+from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts, current_register
 from cohortlab.sources import new_run_dir, read_raw, write_table
 
 
@@ -182,3 +183,15 @@ def retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
         *cohort, F.col("k").cast("int"), F.col("n_coorte").cast("long"), F.col("n_alcancaram").cast("long"),
         (F.col("n_alcancaram") * 100 / F.col("n_coorte")).alias("pct"),
     )
+
+
+def term_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per accepted student, the interruptions of attendance: terms attended,
+    first and last term, the number of interruptions between consecutive
+    attended terms, the regular semesters skipped in all and the longest
+    interruption.  Terms are the folded terms of the current attempts."""
+    cur = current_attempts(spark, source_dir, without=ANALYSIS_DROPS).select(
+        "mat_id", "ano", fold_semester("ano", "semestre").alias("semestre_ajustado")
+    )
+    students = current_register(spark, source_dir).select("mat_id")
+    return term_gaps(cur.join(students, "mat_id", "left_semi"))

@@ -27,7 +27,7 @@ from cohortlab.operators.features import (
     resit_flag,
 )
 from cohortlab.operators.terms import RunningScore, term_features, term_mean, term_outcome_counts
-from cohortlab.operators.timeline import term_ordinal, with_term_columns
+from cohortlab.operators.timeline import term_gaps, term_ordinal, with_term_columns
 
 # Running score: (active, term scores, expected running scores).
 RUNNING_CASES = [
@@ -242,3 +242,24 @@ def test_attempt_row_features(spark):
     resits = {r.k: r.exame_especial for r in resit_flag(df).collect()}
     assert resits == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
     assert {r.exame_especial for r in resit_flag(resit_flag(df)).collect()} == {1}
+
+
+def test_term_gaps_cases(spark):
+    rows = [
+        # student 1: 2015.1, 2015.2 (twice), 2015.3 (same slot as 2015.2), then 2017.1 (skips 2016.1, 2016.2)
+        (1, 2015, 1), (1, 2015, 2), (1, 2015, 2), (1, 2015, 3), (1, 2017, 1),
+        # student 2: one term only
+        (2, 2020, 2),
+        # student 3: 2010.2, 2011.2 (skips 2011.1), 2013.1 (skips 2012.1, 2012.2)
+        (3, 2011, 2), (3, 2010, 2), (3, 2013, 1),
+        # rows without a student or a term are ignored
+        (None, 2015, 1), (4, None, 1), (4, 2016, None),
+    ]
+    df = spark.createDataFrame(rows, "mat_id long, ano int, semestre_ajustado int")
+    got = {r["mat_id"]: r.asDict() for r in term_gaps(df).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1]["n_periodos"], got[1]["n_interrupcoes"], got[1]["semestres_sem_matricula"],
+            got[1]["maior_interrupcao"]) == (4, 1, 2, 2)
+    assert (got[1]["primeiro_periodo"], got[1]["ultimo_periodo"]) == (2015.1, 2017.1)
+    assert (got[2]["n_periodos"], got[2]["n_interrupcoes"], got[2]["semestres_sem_matricula"]) == (1, 0, 0)
+    assert (got[3]["n_interrupcoes"], got[3]["semestres_sem_matricula"], got[3]["maior_interrupcao"]) == (2, 3, 2)
