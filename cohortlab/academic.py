@@ -86,6 +86,9 @@ KIND_COUNT_COLUMNS = {
 # Statuses that mean a student left the programme without a degree.
 LEFT_STATUSES = ("DESISTENTE", "DESLIGADO", "TRANSFERIDO")
 GRADUATED_STATUS = "FORMADO"
+# Enrolled and attending; enrolled but on leave.
+ACTIVE_STATUS = "ATIVO"
+ON_LEAVE_STATUS = "TRANCADO"
 
 # Standard column names of the registrar tables.
 STUDENT = "mat_id"

@@ -90,3 +90,27 @@ def status_intervals(events: DataFrame) -> DataFrame:
         F.col("vigente_desde").alias("valido_desde"), F.col("_next.vigente_desde").alias("valido_ate"),
         F.col("_next").isNull().alias("atual"), "_de",
     )
+
+
+def status_at_year_starts(intervals: DataFrame, students: DataFrame, years: int, last_year: int) -> DataFrame:
+    """The status of every student at the start of each year after admission.
+
+    ``students`` holds ``mat_id``, ``ano_de_admissao`` and any columns to carry
+    along (one row per student); checkpoint ``k`` is
+    1 January of admission year + ``k``, for ``k`` in 1..``years`` and no later
+    than 1 January of ``last_year``.  A student's status at a checkpoint is
+    that of the validity interval containing it.  Each interval is expanded
+    only over the checkpoints its years could contain, then filtered exactly,
+    so every student yields at most one row per checkpoint and a long history
+    never pairs all its events with all checkpoints.  Students without an
+    interval at a checkpoint (no event yet) yield no row for it.
+    """
+    joined = intervals.select("mat_id", "situacao", "valido_desde", "valido_ate").join(students, "mat_id", "inner")
+    adm = F.col("ano_de_admissao")
+    lo = F.greatest(F.lit(1), F.year("valido_desde") - adm)
+    hi = F.least(F.lit(years), F.lit(last_year) - adm, F.coalesce(F.year("valido_ate") - adm, F.lit(years)))
+    spans = joined.where(lo <= hi).withColumn("k", F.explode(F.sequence(lo, hi)))
+    at = F.make_timestamp_ntz(adm + F.col("k"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    inside = (F.col("valido_desde") <= at) & (F.col("valido_ate").isNull() | (at < F.col("valido_ate")))
+    carried = [c for c in students.columns if c != "mat_id"]
+    return spans.where(inside).select("mat_id", *carried, F.col("k").cast("int").alias("k"), "situacao")

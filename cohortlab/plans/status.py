@@ -12,8 +12,10 @@ from cohortlab.operators.status import (
     distinct_events,
     empty_status,
     merge_status,
+    status_at_year_starts,
     status_intervals,
 )
+from cohortlab.plans.ingest import current_register
 from cohortlab.plans.merge import VersionedStore
 from cohortlab.plans.students import student_feature_plan
 from cohortlab.sources import new_run_dir, read_raw, write_table
@@ -98,3 +100,54 @@ def time_to_degree(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("n_periodos").cast("int").alias("max_periodos"),
         F.count_if(F.col("n_periodos") <= F.col("n_semestres_total_curso")).alias("n_no_prazo"),
     )
+
+
+def cohort_survival_by_status(spark: SparkSession, source_dir: str, years: int = 10,
+                              last_year: int | None = None) -> DataFrame:
+    """Per admission cohort (programme, admission year) and year ``k`` after
+    admission: how many of its students were active, on leave, graduated, had
+    left, had another status, or had no status yet on 1 January of admission
+    year + ``k``, from the status history.
+
+    Checkpoints run from ``k`` = 1 to ``years`` and stop at 1 January of
+    ``last_year``, by default the year of the latest effective event in the
+    feed (later checkpoints would only repeat the last known statuses).
+    """
+    events = _events(spark, source_dir)
+    if last_year is None:
+        latest = events.agg(F.max("vigente_desde")).first()[0]
+        last_year = latest.year if latest is not None else 0
+    students = current_register(spark, source_dir).select("mat_id", "cod_curso", "ano_de_admissao")
+    at = status_at_year_starts(status_intervals(events), students, years, last_year)
+    cohort = ["cod_curso", "ano_de_admissao"]
+    s = F.col("situacao")
+    counted = at.groupBy(*cohort, "k").agg(
+        F.count_if(s == academic.ACTIVE_STATUS).alias("n_ativos"),
+        F.count_if(s == academic.ON_LEAVE_STATUS).alias("n_trancados"),
+        F.count_if(s == academic.GRADUATED_STATUS).alias("n_formados"),
+        F.count_if(s.isin(*academic.LEFT_STATUSES)).alias("n_evadidos"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    sizes = students.groupBy(*cohort).agg(F.count(F.lit(1)).alias("n_alunos"))
+    last_k = F.least(F.lit(years), F.lit(last_year) - F.col("ano_de_admissao"))
+    grid = sizes.where(last_k >= 1).withColumn("k", F.explode(F.sequence(F.lit(1), last_k)))
+    grid = grid.withColumn("k", F.col("k").cast("int"))
+    out = grid.join(counted, [*cohort, "k"], "left")
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("n_ativos", "n_trancados", "n_formados",
+                                                                   "n_evadidos", "_n")}
+    known = n["n_ativos"] + n["n_trancados"] + n["n_formados"] + n["n_evadidos"]
+    size = F.col("n_alunos").cast("long")
+    return out.select(
+        *cohort,
+        F.col("k").alias("anos_desde_admissao"),
+        size.alias("n_alunos"),
+        n["n_ativos"].alias("n_ativos"),
+        n["n_trancados"].alias("n_trancados"),
+        n["n_formados"].alias("n_formados"),
+        n["n_evadidos"].alias("n_evadidos"),
+        (n["_n"] - known).alias("n_outros"),
+        (size - n["_n"]).alias("n_sem_status"),
+        (n["n_ativos"] / size).alias("taxa_ativos"),
+        (n["n_formados"] / size).alias("taxa_formados"),
+        (n["n_evadidos"] / size).alias("taxa_evadidos"),
+    )

@@ -68,6 +68,7 @@ JOBS = {
     "invalid_term_rows": quality.invalid_term_rows,
     "first_attempt_pass_rates": attempts.first_attempt_pass_rates,
     "term_gap_report": students.term_gap_report,
+    "cohort_survival_by_status": status.cohort_survival_by_status,
     "current_status_upsert": status.current_status_table,
     "attempts_stream_current": attempt_streams.attempts_stream_current,
     "attempts_stream_course_stats": attempt_streams.attempts_stream_course_stats,

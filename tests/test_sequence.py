@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from cohortlab.operators.sequence import with_neighbours
 
@@ -46,3 +47,47 @@ def test_running_totals_with_a_hot_group(spark):
             want[s] = acc
             acc += c
     assert len(rows) == n and got == want
+
+
+def test_status_at_year_starts_matches_as_of_brute_force(spark):
+    import datetime as dt
+
+    from cohortlab.operators.status import status_at_year_starts, status_intervals
+
+    rng = np.random.default_rng(11)
+    n = 3000
+    # Student 1 holds about a third of the events; some events fall exactly on
+    # 1 January and some share their effective time with another event.
+    students = np.where(rng.random(n) < 0.35, 1, rng.integers(2, 80, n)).astype("int64")
+    base = dt.datetime(2009, 1, 1)
+    days = rng.integers(0, 15 * 365, n)
+    eff = [base + dt.timedelta(days=int(d), hours=int(h)) for d, h in zip(days, rng.integers(0, 24, n))]
+    for i in rng.choice(n, 200, replace=False):
+        eff[i] = dt.datetime(int(rng.integers(2010, 2024)), 1, 1)
+    for i in rng.choice(n - 1, 100, replace=False):
+        eff[i + 1] = eff[i]
+    statuses = np.array(["ATIVO", "TRANCADO", "FORMADO", "DESISTENTE"])[rng.integers(0, 4, n)]
+    pdf = pd.DataFrame({
+        "event_id": np.arange(n, dtype="int64"), "mat_id": students, "situacao_nova": statuses,
+        "vigente_desde": eff, "recebido_em": [e + dt.timedelta(days=int(x)) for e, x in zip(eff, rng.integers(0, 3, n))],
+    })
+    events = spark.createDataFrame(pdf).withColumns({
+        "vigente_desde": F.col("vigente_desde").cast("timestamp_ntz"),
+        "recebido_em": F.col("recebido_em").cast("timestamp_ntz"),
+    })
+    adm = pd.DataFrame({"mat_id": np.arange(1, 80, dtype="int64"),
+                        "ano_de_admissao": rng.integers(2008, 2022, 79).astype("int32")})
+    got = status_at_year_starts(status_intervals(events), spark.createDataFrame(adm), years=10, last_year=2024)
+    got = {(r["mat_id"], r["k"]): r["situacao"] for r in got.collect()}
+    want = {}
+    ordered = pdf.sort_values(["vigente_desde", "recebido_em", "event_id"])
+    for _, s in adm.iterrows():
+        mine = ordered[ordered["mat_id"] == s["mat_id"]]
+        for k in range(1, 11):
+            if s["ano_de_admissao"] + k > 2024:
+                break
+            at = dt.datetime(int(s["ano_de_admissao"]) + k, 1, 1)
+            before = mine[mine["vigente_desde"] <= at]
+            if len(before):
+                want[(int(s["mat_id"]), k)] = before.iloc[-1]["situacao_nova"]
+    assert got == want
