@@ -20,7 +20,7 @@ from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts, current_reg
 from cohortlab.plans.scores import final_scores, term_summary
 from cohortlab.plans.status import current_status_table
 from cohortlab.plans.students import student_features
-from cohortlab.sources import read_raw
+from cohortlab.sources import read_raw, work_root
 
 FEATURES = [
     "idade_que_entrou", "regiao_proxima", "classificacao_vestibular", "pontuacao_vestibular", "pct_cursado",
@@ -92,7 +92,13 @@ def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def dropout_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on students with a known outcome and score every student."""
-    features = risk_features(spark, source_dir)
+    """Train on students with a known outcome and score every student.
+
+    The feature table is read by the scaler fit, the regression and the
+    scoring, so it is checkpointed once into the session's shared folder: the
+    attempt deduplication and term summary behind it run a single time.
+    """
+    work_root(spark)
+    features = risk_features(spark, source_dir).checkpoint(eager=True)
     model = fit_risk_model(features)
     return score_risk(model, features)
