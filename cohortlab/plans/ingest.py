@@ -47,9 +47,10 @@ def validate_register(raw: DataFrame, programmes=academic.VALID_PROGRAMMES) -> D
     """Latest record per student, codes tidied, with ``motivo``."""
     latest = latest_versions(raw, "mat_id", "atualizado_em", count_as="n_versoes")
     tidy = latest.withColumns(
-        {c: tidy_code(c) for c in ("cod_curso", "descricao_situacao_aluno", "cidade_nascimento")}
+        {c: tidy_code(c) for c in ("cod_curso", "descricao_situacao_aluno", "cidade_nascimento") if c in latest.columns}
     )
-    return tidy.select(*REGISTER_COLUMNS).withColumn("motivo", register_rule(programmes))
+    return tidy.select(*[c for c in REGISTER_COLUMNS if c in tidy.columns]).withColumn(
+        "motivo", register_rule(programmes))
 
 
 def attempt_rule():
@@ -73,7 +74,7 @@ def tidy_attempt_columns() -> dict:
 
 
 def tidy_attempts(df: DataFrame) -> DataFrame:
-    return df.withColumns(tidy_attempt_columns())
+    return df.withColumns({c: e for c, e in tidy_attempt_columns().items() if c in df.columns})
 
 
 def attempt_state(raw: DataFrame) -> DataFrame:
@@ -102,21 +103,44 @@ def accepted(validated: DataFrame, columns: list[str]) -> DataFrame:
     return validated.where(F.col("motivo").isNull()).select(*columns)
 
 
-def current_register(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted current register (one row per student), as a plan."""
-    return accepted(validate_register(read_raw(spark, source_dir, "student_register")), REGISTER_COLUMNS)
+# Columns the latest-version selection and the validation rules read.
+REGISTER_RULE_COLUMNS = ("mat_id", "atualizado_em", "cod_curso", "ano_de_admissao", "semestre_de_admissao")
+ATTEMPT_RULE_COLUMNS = ("attempt_id", "lancado_em", "mat_id", "ano", "semestre")
 
 
-def current_attempts(spark: SparkSession, source_dir: str, without: tuple[str, ...] = ()) -> DataFrame:
+def _only(raw: DataFrame, columns, rule_columns) -> DataFrame:
+    keep = {*rule_columns, *columns}
+    return raw.select(*[c for c in raw.columns if c in keep])
+
+
+def current_register(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Accepted current register (one row per student), as a plan.
+
+    ``columns`` names the register columns the caller needs (the rule
+    columns are always read); the others are pruned before the latest-version
+    aggregation, whose single struct the optimizer cannot prune by itself.
+    """
+    raw = read_raw(spark, source_dir, "student_register")
+    if columns is not None:
+        raw = _only(raw, columns, REGISTER_RULE_COLUMNS)
+    validated = validate_register(raw)
+    return accepted(validated, [c for c in REGISTER_COLUMNS if c in validated.columns])
+
+
+def current_attempts(spark: SparkSession, source_dir: str, without: tuple[str, ...] = (),
+                     columns: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted current attempts (one row per attempt), as a plan.
 
-    ``without`` names raw columns the caller does not need; they are pruned
-    before the latest-version aggregation, so long free text is not carried
-    through the shuffle.
+    ``without`` names raw columns the caller does not need, or ``columns``
+    the only ones it needs (the rule columns are always read); the others are
+    pruned before the latest-version aggregation, so long free text and unused
+    columns are not carried through the shuffle.
     """
     raw = read_raw(spark, source_dir, "course_attempts")
+    if columns is not None:
+        raw = _only(raw, columns, ATTEMPT_RULE_COLUMNS)
     if without:
-        raw = raw.drop(*without)
+        raw = raw.drop(*[c for c in without if c in raw.columns])
     return finish_attempts(attempt_state(raw))
 
 

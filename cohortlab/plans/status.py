@@ -117,7 +117,7 @@ def cohort_survival_by_status(spark: SparkSession, source_dir: str, years: int =
     if last_year is None:
         latest = events.agg(F.max("vigente_desde")).first()[0]
         last_year = latest.year if latest is not None else 0
-    students = current_register(spark, source_dir).select("mat_id", "cod_curso", "ano_de_admissao")
+    students = current_register(spark, source_dir, columns=()).select("mat_id", "cod_curso", "ano_de_admissao")
     at = status_at_year_starts(status_intervals(events), students, years, last_year)
     cohort = ["cod_curso", "ano_de_admissao"]
     s = F.col("situacao")
