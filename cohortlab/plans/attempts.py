@@ -16,7 +16,7 @@ from cohortlab.functions import fold_semester, online_tag, term_code
 from cohortlab.operators.features import outcome_group as outcome_op, pass_margin as margin_op, resit_flag as resit_op
 from cohortlab.operators.sequence import running_totals
 from cohortlab.operators.terms import not_withdrawn
-from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts
+from cohortlab.plans.ingest import current_attempts
 from cohortlab.sources import read_raw
 
 
@@ -30,9 +30,14 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "course_attempts")
 
 
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted current attempts with their folded term code ``periodo``."""
-    cur = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
+def _current(spark: SparkSession, source_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Accepted current attempts with their folded term code ``periodo``.
+
+    ``columns`` names the attempt columns the report reads besides the id,
+    student and term; the rest are pruned before the latest-version
+    selection, so only they travel through its shuffle.
+    """
+    cur = current_attempts(spark, source_dir, columns=columns)
     return cur.withColumn("periodo", term_code("ano", fold_semester("ano", "semestre")))
 
 
@@ -54,7 +59,7 @@ def resit_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def course_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per course and folded term: attempts by outcome, pass rate and mean grade."""
-    cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
+    cur = _current(spark, source_dir, ("cod_disciplina", "situacao", "media_final")).where(F.col("cod_disciplina").isNotNull())
     out = cur.groupBy("cod_disciplina", "periodo").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
         F.count_if(_sit() == academic.APPROVED).alias("n_aprovados"),
@@ -69,7 +74,7 @@ def course_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def department_term_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per department and folded term: attempts, distinct students and courses."""
-    cur = _current(spark, source_dir).where(F.col("cod_departamento").isNotNull())
+    cur = _current(spark, source_dir, ("cod_departamento", "cod_disciplina")).where(F.col("cod_departamento").isNotNull())
     return cur.groupBy("cod_departamento", "periodo").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
         F.count_distinct("mat_id").alias("n_alunos"),
@@ -79,7 +84,7 @@ def department_term_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students who attempted the same course more than once."""
-    cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
+    cur = _current(spark, source_dir, ("cod_disciplina", "situacao")).where(F.col("cod_disciplina").isNotNull())
     out = cur.groupBy("mat_id", "cod_disciplina").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
         F.count_if(_sit() == academic.APPROVED).alias("n_aprovacoes"),
@@ -96,7 +101,7 @@ def top_failed_courses(spark: SparkSession, source_dir: str, k: int = 5) -> Data
     aggregate in (failures descending, course) order, computed by a
     range-partitioned scan, so no department is ever one task.
     """
-    cur = _current(spark, source_dir).where(
+    cur = _current(spark, source_dir, ("cod_departamento", "cod_disciplina", "situacao")).where(
         F.col("cod_departamento").isNotNull() & F.col("cod_disciplina").isNotNull()
     )
     per_course = cur.groupBy("cod_departamento", "cod_disciplina").agg(
@@ -111,7 +116,7 @@ def top_failed_courses(spark: SparkSession, source_dir: str, k: int = 5) -> Data
 
 def withdrawal_rate_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per folded term, the share of attempts withdrawn or cancelled."""
-    cur = _current(spark, source_dir)
+    cur = _current(spark, source_dir, ("situacao",))
     out = cur.groupBy("periodo").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
         F.count_if(_sit() == academic.WITHDRAWN).alias("n_trancadas"),
@@ -124,7 +129,7 @@ def withdrawal_rate_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resit_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per course, attempts that went to a resit exam and how many passed."""
-    cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
+    cur = _current(spark, source_dir, ("cod_disciplina", "situacao", "exame_especial")).where(F.col("cod_disciplina").isNotNull())
     resit = F.col("exame_especial").isNotNull()
     out = cur.groupBy("cod_disciplina").agg(
         F.count(F.lit(1)).alias("n_tentativas"),
@@ -138,7 +143,7 @@ def resit_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grade_histogram_by_course(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per course, final grades in one-point bands (10 in band 10)."""
-    cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull() & F.col("media_final").isNotNull())
+    cur = _current(spark, source_dir, ("cod_disciplina", "media_final")).where(F.col("cod_disciplina").isNotNull() & F.col("media_final").isNotNull())
     bands = cur.groupBy("cod_disciplina", F.floor("media_final").cast("int").alias("faixa")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -180,7 +185,7 @@ def first_attempt_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     smallest folded term, ties broken by attempt id.  ``taxa_primeira`` is the
     share of the course's students whose first attempt was APROVADO.
     """
-    cur = _current(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
+    cur = _current(spark, source_dir, ("cod_disciplina", "situacao")).where(F.col("cod_disciplina").isNotNull())
     first = cur.groupBy("mat_id", "cod_disciplina").agg(
         F.min_by(F.col("situacao"), F.struct("periodo", "attempt_id")).alias("_first"),
         F.count(F.lit(1)).alias("_n"),
