@@ -98,7 +98,8 @@ def term_summary(attempts: DataFrame, register: DataFrame) -> DataFrame:
 
 def term_summary_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
-    return term_summary(attempts, current_register(spark, source_dir))
+    # Only the accepted student ids are read from the register.
+    return term_summary(attempts, current_register(spark, source_dir, columns=()))
 
 
 def student_term_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,7 +158,8 @@ def score_ranking(final: DataFrame, register: DataFrame) -> DataFrame:
 
 def cohort_score_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students ranked by final running score within programme and admission year."""
-    register = current_register(spark, source_dir)
+    # Programme and admission year are rule columns, so nothing else is read.
+    register = current_register(spark, source_dir, columns=())
     final = final_scores(term_summary(current_attempts(spark, source_dir, without=ANALYSIS_DROPS), register))
     return score_ranking(final, register)
 
