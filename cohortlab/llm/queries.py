@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import decontaminate, mixing, quality, sharding, simhash
+from cohortlab.llm import archive, decontaminate, mixing, pages, quality, repeats, sharding, simhash, topk
 from cohortlab.llm.tables import read_table
 
 #: Tokens by language and kind of source; sources that are not named here are curated.
@@ -70,3 +70,30 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     dealt = sharding.shuffle_into_shards(docs)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, as read back from there: what each record
+    holds, and which page has its payload."""
+    archives = archive.archive_pages(read_table(spark, folder, "pages"))
+    found = archive.read_archives(archives, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner products."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", topk.quantised(F.col("embedding")).alias("embedding"))
+    found = topk.top_k(vectors, F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.main_text(read_table(spark, folder, "pages"), pages.train())
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that come earlier."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
