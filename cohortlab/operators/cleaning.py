@@ -57,7 +57,11 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 def parse_timestamp(text: str | Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The first format that parses ``text`` into a real date wins; null if none."""
     c = qcol(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
+    # The first parser only tells whether the format fits: it works in the session's
+    # time zone, where some local times do not exist.
+    return F.coalesce(
+        *[F.when(F.try_to_timestamp(c, F.lit(f)).isNotNull(), F.to_timestamp_ntz(c, F.lit(f))) for f in formats]
+    )
 
 
 def blank(text: str | Column) -> Column:

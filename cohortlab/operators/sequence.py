@@ -95,5 +95,8 @@ def running_totals(
     totals = tagged.groupBy("_pid", *groups).agg(F.sum(value).alias("_t"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *groups, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
-    joined = inside.join(offsets, ["_pid", *groups], "inner")
-    return joined.withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_pos", "_local", "_off")
+    same = inside["_pid"] == offsets["_pid"]
+    for g in groups:
+        same &= inside[g].eqNullSafe(offsets[g])
+    kept = [inside[c] for c in df.columns]
+    return inside.join(offsets, same).select(*kept, (F.col("_off") + F.col("_local")).alias(out))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions import tidy_code
+from cohortlab.functions.text import strip_space
 from cohortlab.operators.sequence import with_neighbours
 
 EVENT_ORDER = ("vigente_desde", "recebido_em", "event_id")
@@ -16,7 +16,7 @@ STATUS_COLUMNS = ["mat_id", "situacao_atual", "vigente_desde", "event_id", "n_ev
 def distinct_events(raw: DataFrame) -> DataFrame:
     """One row per event id (redeliveries are copies), status trimmed and
     upper-cased."""
-    return raw.dropDuplicates(["event_id"]).withColumn("situacao_nova", tidy_code("situacao_nova"))
+    return raw.dropDuplicates(["event_id"]).withColumn("situacao_nova", F.upper(strip_space("situacao_nova")))
 
 
 def _order_key(prefix: str = "") -> F.Column:
@@ -81,7 +81,7 @@ def status_intervals(events: DataFrame) -> DataFrame:
     order = list(EVENT_ORDER)
     events = with_neighbours(events, "mat_id", order, ["situacao_nova"])
     prev = F.col("_prev.situacao_nova")
-    opened = events.where(F.col("_prev").isNull() | (prev != F.col("situacao_nova"))).select(
+    opened = events.where(F.col("_prev").isNull() | ~prev.eqNullSafe(F.col("situacao_nova"))).select(
         "mat_id", "event_id", "situacao_nova", "vigente_desde", "recebido_em", prev.alias("_de")
     )
     intervals = with_neighbours(opened, "mat_id", order, ["vigente_desde"])
@@ -92,13 +92,13 @@ def status_intervals(events: DataFrame) -> DataFrame:
     )
 
 
-def status_at_year_starts(intervals: DataFrame, students: DataFrame, years: int, last_year: int) -> DataFrame:
+def status_at_year_starts(intervals: DataFrame, students: DataFrame, years: int | None, last_year: int) -> DataFrame:
     """The status of every student at the start of each year after admission.
 
     ``students`` holds ``mat_id``, ``ano_de_admissao`` and any columns to carry
     along (one row per student); checkpoint ``k`` is
-    1 January of admission year + ``k``, for ``k`` in 1..``years`` and no later
-    than 1 January of ``last_year``.  A student's status at a checkpoint is
+    1 January of admission year + ``k``, for ``k`` from 1, up to
+    ``years`` if it is given, and no later than 1 January of ``last_year``.  A student's status at a checkpoint is
     that of the validity interval containing it.  Each interval is expanded
     only over the checkpoints its years could contain, then filtered exactly,
     so every student yields at most one row per checkpoint and a long history
@@ -108,7 +108,7 @@ def status_at_year_starts(intervals: DataFrame, students: DataFrame, years: int,
     joined = intervals.select("mat_id", "situacao", "valido_desde", "valido_ate").join(students, "mat_id", "inner")
     adm = F.col("ano_de_admissao")
     lo = F.greatest(F.lit(1), F.year("valido_desde") - adm)
-    hi = F.least(F.lit(years), F.lit(last_year) - adm, F.coalesce(F.year("valido_ate") - adm, F.lit(years)))
+    hi = F.least(F.lit(years), F.lit(last_year) - adm, F.year("valido_ate") - adm)
     spans = joined.where(lo <= hi).withColumn("k", F.explode(F.sequence(lo, hi)))
     at = F.make_timestamp_ntz(adm + F.col("k"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     inside = (F.col("valido_desde") <= at) & (F.col("valido_ate").isNull() | (at < F.col("valido_ate")))

@@ -2,12 +2,12 @@
 
 A table row is identified by a key; each version of it carries a version
 column (an export or posting time).  Exact copies of a version count once, and
-the latest version wins.  Both are grouped aggregations that combine map-side,
-so a key holding a large share of all rows costs one partial row per task,
-never one oversized group:
+the latest version wins.  A key holding a large share of all rows never
+becomes one oversized group:
 
-* the latest row comes from ``max_by`` over the raw rows (copies are
-  identical, so which copy wins does not matter);
+* the latest row is the first of a window per key.  The filter on its position
+  is applied before the shuffle too, so each task sends one row per key, and
+  columns nobody reads are not scanned;
 * the number of distinct versions comes from a hash aggregation over the two
   narrow key columns, joined on the key -- both sides are already partitioned
   by it.  The join is a left join on a right side unique in the key, so when
@@ -16,7 +16,7 @@ never one oversized group:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions import qcol
@@ -33,13 +33,12 @@ def latest_versions(df: DataFrame, key: str, version: str, count_as: str | None
     ``count_as`` adds the number of distinct versions of the key.  The output
     keeps the input's columns in order.
     """
-    others = [c for c in df.columns if c != key]
     keyed = df.where(qcol(key).isNotNull())
-    latest = keyed.groupBy(key).agg(F.max_by(F.struct(*[qcol(c) for c in others]), qcol(version)).alias("_row"))
-    cols = [qcol(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in df.columns]
+    order = F.row_number().over(Window.partitionBy(qcol(key)).orderBy(qcol(version).desc()))
+    latest = keyed.withColumn("_order", order).where("_order = 1").select(*[qcol(c) for c in df.columns])
     if not count_as:
-        return latest.select(*cols)
+        return latest
     counts = keyed.select(qcol(key), qcol(version)).distinct().groupBy(key).agg(
         F.count(F.lit(1)).cast("long").alias(count_as)
     )
-    return latest.join(counts, key, "left").select(*cols, count_as)
+    return latest.join(counts, key, "left").select(*[qcol(c) for c in df.columns], count_as)

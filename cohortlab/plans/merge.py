@@ -108,6 +108,11 @@ class VersionedStore:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def following(self) -> int:
+        """The number of the version to write next."""
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
     def before(self, k: int) -> list[int]:
         return [v for v in self.versions() if v < k]
 
@@ -148,7 +153,6 @@ def merge_attempt_batches(spark: SparkSession, batches: list[DataFrame], out_dir
     """Apply batches of raw postings in order; returns the current-attempts
     table (accepted latest postings, tidied) after the last one."""
     store = VersionedStore(spark, out_dir, ATTEMPT_PARTS)
-    start = (store.latest() or -1) + 1
-    for k, batch in enumerate(batches, start=start):
+    for k, batch in enumerate(batches, start=store.following()):
         merge_attempt_version(store, k, batch)
     return finish_attempts(store.read_part(store.latest(), "state"))

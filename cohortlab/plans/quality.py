@@ -10,7 +10,6 @@ from cohortlab import academic
 from cohortlab.functions import strip_space
 from cohortlab.operators.cleaning import column_name_map
 from cohortlab.operators.profiling import duplicate_report as dup_op, null_report as null_op, quality_scorecard, union_reports
-from cohortlab.operators.sizing import bounded_broadcast
 from cohortlab.sources import read_raw
 
 RAW_TABLES = ("student_register", "course_attempts", "status_events", "course_catalog", "programmes")
@@ -62,13 +61,9 @@ def catalog_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings whose course is unknown or whose department or kind disagrees
     with the catalog, counted per course and problem."""
     postings = _postings(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
-    # The catalog has one row per course; it is broadcast when its row count
-    # is within the checked bound, otherwise joined by a shuffle.
-    catalog = bounded_broadcast(
-        read_raw(spark, source_dir, "course_catalog").select(
-            "cod_disciplina", F.col("cod_departamento").alias("_dep"), F.col("carater").alias("_kind"),
-            F.lit(True).alias("_known"),
-        )
+    catalog = read_raw(spark, source_dir, "course_catalog").select(
+        "cod_disciplina", F.col("cod_departamento").alias("_dep"), F.col("carater").alias("_kind"),
+        F.lit(True).alias("_known"),
     )
     joined = postings.join(catalog, "cod_disciplina", "left")
     known = F.col("_known").isNotNull()

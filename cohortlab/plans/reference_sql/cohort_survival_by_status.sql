@@ -1,9 +1,9 @@
 -- Per admission cohort and year k after admission: statuses of its students
 -- on 1 January of admission year + k, each the status of the latest event
 -- (by effective time, arrival time, event id) in effect by then.  k runs from
--- 1 to 10 and stops at the year of the latest effective event.
+-- 1 to the year of the latest effective event.
 WITH e AS (
-    SELECT event_id, mat_id, NULLIF(UPPER(regexp_replace(situacao_nova, '^\s+|\s+$', '', 'g')), '') AS situacao,
+    SELECT event_id, mat_id, UPPER(regexp_replace(situacao_nova, '^\s+|\s+$', '', 'g')) AS situacao,
            vigente_desde, recebido_em
     FROM (SELECT DISTINCT ON (event_id) * FROM status_events)
 ), h AS (
@@ -11,7 +11,7 @@ WITH e AS (
 ), s AS (
     SELECT mat_id, cod_curso, ano_de_admissao FROM current_register
 ), grid AS (
-    SELECT s.*, r.k FROM s, h, range(1, 11) r(k) WHERE s.ano_de_admissao + r.k <= h.last_year
+    SELECT s.*, unnest(range(1, h.last_year - s.ano_de_admissao + 1)) AS k FROM s, h
 ), at_k AS (
     SELECT g.cod_curso, g.ano_de_admissao, g.k, g.mat_id, e.situacao,
            row_number() OVER (PARTITION BY g.mat_id, g.k
@@ -29,7 +29,7 @@ WITH e AS (
 ), sizes AS (
     SELECT cod_curso, ano_de_admissao, count(*) AS n_alunos FROM s GROUP BY cod_curso, ano_de_admissao
 ), cgrid AS (
-    SELECT sizes.*, r.k FROM sizes, h, range(1, 11) r(k) WHERE sizes.ano_de_admissao + r.k <= h.last_year
+    SELECT sizes.*, unnest(range(1, h.last_year - sizes.ano_de_admissao + 1)) AS k FROM sizes, h
 )
 SELECT c.cod_curso, c.ano_de_admissao, c.k AS anos_desde_admissao, c.n_alunos,
        coalesce(n_ativos, 0) AS n_ativos, coalesce(n_trancados, 0) AS n_trancados,

@@ -1,5 +1,5 @@
 WITH e AS (
-    SELECT event_id, mat_id, NULLIF(UPPER(regexp_replace(situacao_nova, '^\s+|\s+$', '', 'g')), '') AS situacao,
+    SELECT event_id, mat_id, UPPER(regexp_replace(situacao_nova, '^\s+|\s+$', '', 'g')) AS situacao,
            vigente_desde, recebido_em
     FROM (SELECT DISTINCT ON (event_id) * FROM status_events)
 ), ordered AS (

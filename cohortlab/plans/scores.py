@@ -149,10 +149,14 @@ def rank_within(df: DataFrame, groups: list[str], score: str, out: str = "posica
     return keyed.join(ranked, [*groups, "_score"], "inner").drop("_score")
 
 
-def score_ranking(final: DataFrame, register: DataFrame) -> DataFrame:
+def scores_by_cohort(final: DataFrame, register: DataFrame) -> DataFrame:
+    """Final scores with the student's programme and admission year."""
     scored = final.where(F.col("coeficiente_final").isNotNull()).select(S, "coeficiente_final")
-    joined = scored.join(register.select(S, "cod_curso", "ano_de_admissao"), S, "inner")
-    ranked = rank_within(joined, ["cod_curso", "ano_de_admissao"], "coeficiente_final")
+    return scored.join(register.select(S, "cod_curso", "ano_de_admissao"), S, "inner")
+
+
+def score_ranking(final: DataFrame, register: DataFrame) -> DataFrame:
+    ranked = rank_within(scores_by_cohort(final, register), ["cod_curso", "ano_de_admissao"], "coeficiente_final")
     return ranked.select(S, "cod_curso", "ano_de_admissao", "coeficiente_final", "posicao", "n_coorte")
 
 
@@ -166,11 +170,13 @@ def cohort_score_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enem_cohort_score_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final running scores of students admitted before and from 2011, per programme."""
-    ranked = cohort_score_ranking(spark, source_dir)
+    register = current_register(spark, source_dir, columns=())
+    final = final_scores(term_summary(current_attempts(spark, source_dir, without=ANALYSIS_DROPS), register))
+    scored = scores_by_cohort(final, register)
     coorte = F.when(F.col("ano_de_admissao") < academic.ENEM_START_YEAR, F.lit("before_enem")).otherwise(
         F.lit("after_enem")
     )
-    return ranked.groupBy("cod_curso", coorte.alias("coorte")).agg(
+    return scored.groupBy("cod_curso", coorte.alias("coorte")).agg(
         F.count(F.lit(1)).alias("n_alunos"),
         F.avg("coeficiente_final").alias("media"),
         F.min("coeficiente_final").alias("minimo"),
@@ -206,3 +212,33 @@ def online_term_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return out.select("online", "n_tentativas", "n_alunos", "media",
                       F.try_divide(F.col("_ap").cast("double"), F.col("_ar").cast("double")).alias("taxa_aprovacao"))
+
+
+def course_timing_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course, how students did who first took it before, at or after the point
+    of their studies at which most students take it.
+
+    Only the attempts of a student's first term with the course count."""
+    rows = attempt_feature_plan(spark, source_dir).where(F.col("cod_disciplina").isNotNull())
+    course, term = "cod_disciplina", "periodo_que_fez_a_disciplina"
+    outcome = F.col("situacao_agrupada")
+    terms = rows.groupBy(S, course, term).agg(
+        F.max(F.coalesce(outcome == "APROVADO", F.lit(False))).alias("passed"),
+        F.max(F.coalesce(outcome == "REPROVADO", F.lit(False))).alias("failed"),
+    )
+    first = terms.groupBy(S, course).agg(F.min(F.struct(term, "passed", "failed")).alias("f")).select(course, "f.*")
+    # One row for each course and term ordinal, so the usual point needs no second look at students.
+    counted = first.groupBy(course, term).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("passed").alias("passed"),
+        F.count_if(F.col("failed") & ~F.col("passed")).alias("failed"),
+    )
+    usual = F.max(F.struct("n", (-F.col(term)).alias("t"))).over(Window.partitionBy(course))
+    placed = counted.withColumn("periodo_usual", (-usual["t"]).cast("int"))
+    moment = F.when(F.col(term) < F.col("periodo_usual"), "antes").when(F.col(term) > F.col("periodo_usual"), "depois")
+    out = placed.groupBy(course, F.coalesce(moment, F.lit("no_usual")).alias("momento")).agg(
+        F.first("periodo_usual").alias("periodo_usual"), F.sum("n").alias("n_alunos"),
+        F.sum("passed").alias("n_aprovados"), F.sum("failed").alias("n_reprovados"),
+    )
+    decided = F.col("n_aprovados") + F.col("n_reprovados")
+    return out.withColumn("taxa_aprovacao", F.try_divide(F.col("n_aprovados").cast("double"), decided))

@@ -20,7 +20,6 @@ from cohortlab.plans.merge import VersionedStore
 from cohortlab.plans.students import student_feature_plan
 from cohortlab.sources import new_run_dir, read_raw, write_table
 
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,8 +29,9 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_event_log(events: DataFrame, register: DataFrame) -> DataFrame:
     """Distinct events with arrival delay in hours and a known-student flag."""
     known = register.select("mat_id").where(F.col("mat_id").isNotNull()).distinct().withColumn("_k", F.lit(True))
-    delay = (F.unix_micros(F.col("recebido_em").cast("timestamp")) -
-             F.unix_micros(F.col("vigente_desde").cast("timestamp"))) / F.lit(float(MICROS_PER_HOUR))
+    # The columns have no time zone, so neither has their difference.
+    seconds = (F.col("recebido_em") - F.col("vigente_desde")).cast("interval second").cast("decimal(18,6)")
+    delay = seconds.cast("double") / 3600
     joined = events.join(known, "mat_id", "left")
     return joined.select(
         "event_id", "mat_id", "situacao_nova", "vigente_desde", "recebido_em", "origem", "motivo",
@@ -55,8 +55,7 @@ def merge_status_batches(spark: SparkSession, batches: list[DataFrame], out_dir:
     final status table.
     """
     store = VersionedStore(spark, out_dir, ("state", "seen"))
-    start = (store.latest() or -1) + 1
-    for k, batch in enumerate(batches, start=start):
+    for k, batch in enumerate(batches, start=store.following()):
         prev = store.latest_before(k)
         if prev is None:
             current, seen = empty_status(spark)
@@ -102,15 +101,15 @@ def time_to_degree(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def cohort_survival_by_status(spark: SparkSession, source_dir: str, years: int = 10,
+def cohort_survival_by_status(spark: SparkSession, source_dir: str, years: int | None = None,
                               last_year: int | None = None) -> DataFrame:
     """Per admission cohort (programme, admission year) and year ``k`` after
     admission: how many of its students were active, on leave, graduated, had
     left, had another status, or had no status yet on 1 January of admission
     year + ``k``, from the status history.
 
-    Checkpoints run from ``k`` = 1 to ``years`` and stop at 1 January of
-    ``last_year``, by default the year of the latest effective event in the
+    Checkpoints run from ``k`` = 1, to ``years`` if it is given, and stop at 1
+    January of ``last_year``, by default the year of the latest effective event in the
     feed (later checkpoints would only repeat the last known statuses).
     """
     events = _events(spark, source_dir)

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -48,4 +49,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty partitioned table has no file to take the schema from.
+    last = partition_by or []
+    fields = [f for f in df.schema if f.name not in last] + [df.schema[c] for c in last]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)

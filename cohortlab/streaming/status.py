@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions import tidy_code
+from cohortlab.functions.text import strip_space
 from cohortlab.sources import new_run_dir
 from cohortlab.streaming.sources import read_stream, table_location
 
@@ -21,7 +21,7 @@ from cohortlab.streaming.sources import read_stream, table_location
 def daily_counts(events: DataFrame) -> DataFrame:
     """Streaming plan: distinct events and students per effective day and status."""
     ev = events.dropDuplicates(["event_id"]).select(
-        F.to_date("vigente_desde").alias("dia"), tidy_code("situacao_nova").alias("situacao"), "mat_id"
+        F.to_date("vigente_desde").alias("dia"), F.upper(strip_space("situacao_nova")).alias("situacao"), "mat_id"
     )
     per_event = ev.select("dia", "situacao", F.lit(1).alias("_e"), F.lit(0).alias("_s"))
     per_student = ev.dropDuplicates(["dia", "situacao", "mat_id"]).select(
@@ -36,6 +36,9 @@ def run_daily_counts(spark: SparkSession, events: DataFrame, out_dir: str, check
     """Drain the stream; every trigger rewrites the result table at
     ``out_dir/counts`` from the aggregation state.  Returns that table."""
     target = f"{out_dir}/counts"
+    # A feed without files starts no batch; its result is this empty table.
+    empty = spark.createDataFrame([], "dia date, situacao string, n_eventos bigint, n_alunos bigint")
+    empty.write.mode("ignore").parquet(target)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(target)

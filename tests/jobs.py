@@ -69,6 +69,7 @@ JOBS = {
     "first_attempt_pass_rates": attempts.first_attempt_pass_rates,
     "term_gap_report": students.term_gap_report,
     "cohort_survival_by_status": status.cohort_survival_by_status,
+    "course_timing_effect": scores.course_timing_effect,
     "current_status_upsert": status.current_status_table,
     "attempts_stream_current": attempt_streams.attempts_stream_current,
     "attempts_stream_course_stats": attempt_streams.attempts_stream_course_stats,

@@ -71,20 +71,11 @@ def test_running_score_shuffles_rows_once(spark):
     assert plan.count("Exchange hashpartitioning") <= 4
 
 
-def test_bounded_broadcast_checks_the_row_count(spark):
-    from cohortlab.operators.sizing import bounded_broadcast
-
-    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    with_hint = big.join(bounded_broadcast(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in _plan(with_hint)
-    # Above the bound no hint is given; with the planner's own size-based
-    # broadcast switched off, the join is then a shuffle join.
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        over = big.join(bounded_broadcast(spark.range(0, 11).withColumnRenamed("id", "k"), max_rows=10), "k")
-        assert "BroadcastHashJoin" not in _plan(over)
-        assert over.count() == 11
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+def test_latest_versions_limits_each_key_before_the_shuffle(spark):
+    from cohortlab.operators.versions import latest_versions
+
+    rows = spark.range(0, 1000).selectExpr("id % 2 as k", "id as v", "id * 2 as x")
+    latest = latest_versions(rows, "k", "v")
+    plan = _plan(latest)
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hashpartitioning")
+    assert sorted(tuple(r) for r in latest.collect()) == [(0, 998, 1996), (1, 999, 1998)]
