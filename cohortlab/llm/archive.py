@@ -204,7 +204,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     ranges = archives.select("path").mapInArrow(locate, "path string, start bigint, size bigint")
-    return ranges.repartition("path", "start").mapInArrow(read, fields)
+    # With the number given, the few rows that name the ranges are not gathered in one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, fields)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
