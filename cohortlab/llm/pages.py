@@ -16,7 +16,6 @@ import random
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +98,10 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     return out
 
 
-@lru_cache(1 << 16)
 def _slot(name: str, size: int) -> int:
     return zlib.crc32(name.encode("utf-8", "replace")) % size
 
 
-@lru_cache(4096)
 def _path_vector(names: tuple[str, ...]) -> np.ndarray:
     """Two hashed places for each name; those of the nearest elements count most."""
     vector = np.zeros(PATH, np.float32)
