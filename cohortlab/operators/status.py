@@ -1,5 +1,5 @@
-"""Student status feed: clean events, the current status per student (as an
-idempotent merge of arrival batches) and validity intervals."""
+"""Student status feed: clean events, the current status per student and
+validity intervals."""
 
 from __future__ import annotations
 
@@ -19,55 +19,18 @@ def distinct_events(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["event_id"]).withColumn("situacao_nova", F.upper(strip_space("situacao_nova")))
 
 
-def _order_key(prefix: str = "") -> F.Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in EVENT_ORDER])
-
-
 def current_status(events: DataFrame) -> DataFrame:
     """Per student, the event with the greatest (effective time, arrival time,
     event id), and the number of events.  Combines map-side, so a student with
     a large share of all events costs one partial row per task."""
     best = F.max_by(
-        F.struct(F.col("situacao_nova").alias("situacao_atual"), *[F.col(c) for c in EVENT_ORDER]), _order_key()
+        F.struct(F.col("situacao_nova").alias("situacao_atual"), *[F.col(c) for c in EVENT_ORDER]), F.struct(*EVENT_ORDER)
     )
     agg = events.groupBy("mat_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("n_eventos"))
     return agg.select("mat_id", "_b.situacao_atual", "_b.vigente_desde", "_b.recebido_em", "_b.event_id",
                       F.col("n_eventos").cast("long"))
 
 
-def merge_status(state: DataFrame, seen: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw events into a stored status table.
-
-    ``state`` has one row per student (``current_status`` columns) and
-    ``seen`` the event ids already applied.  Events already seen are ignored,
-    so re-applying a batch changes nothing; a late event older than the stored
-    one never overwrites it.  Returns the new (state, seen).
-    """
-    new = distinct_events(batch).join(seen, "event_id", "left_anti")
-    incoming = current_status(new)
-    o, n = state.alias("o"), incoming.alias("n")
-    merged = o.join(n, F.col("o.mat_id") == F.col("n.mat_id"), "full_outer")
-    newer = F.col("o.mat_id").isNull() | (
-        F.col("n.mat_id").isNotNull() & (_order_key("n.") > _order_key("o."))
-    )
-    pick = {c: F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-            for c in ("situacao_atual", *EVENT_ORDER)}
-    out = merged.select(
-        F.coalesce(F.col("o.mat_id"), F.col("n.mat_id")).alias("mat_id"),
-        pick["situacao_atual"], pick["vigente_desde"], pick["recebido_em"], pick["event_id"],
-        (F.coalesce(F.col("o.n_eventos"), F.lit(0)) + F.coalesce(F.col("n.n_eventos"), F.lit(0))).alias("n_eventos"),
-    )
-    return out, seen.unionByName(new.select("event_id"))
-
-
-def empty_status(spark) -> tuple[DataFrame, DataFrame]:
-    state = spark.createDataFrame(
-        [], "mat_id bigint, situacao_atual string, vigente_desde timestamp_ntz, recebido_em timestamp_ntz, "
-            "event_id bigint, n_eventos bigint"
-    )
-    return state, spark.createDataFrame([], "event_id bigint")
-
-
 def status_intervals(events: DataFrame) -> DataFrame:
     """Per student, one validity interval per change of status.
 

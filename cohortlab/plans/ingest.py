@@ -28,8 +28,6 @@ ATTEMPT_COLUMNS = [
     "situacao", "media_final", "exame_especial", "lancado_em", "observacao", "n_postagens",
 ]
 ACCEPTED, REJECTED = "aceito", "rejeitado"
-# Raw attempt columns no analysis reads (free-text remarks).
-ANALYSIS_DROPS = ("observacao",)
 
 
 def register_rule(programmes=academic.VALID_PROGRAMMES):
@@ -47,10 +45,9 @@ def validate_register(raw: DataFrame, programmes=academic.VALID_PROGRAMMES) -> D
     """Latest record per student, codes tidied, with ``motivo``."""
     latest = latest_versions(raw, "mat_id", "atualizado_em", count_as="n_versoes")
     tidy = latest.withColumns(
-        {c: tidy_code(c) for c in ("cod_curso", "descricao_situacao_aluno", "cidade_nascimento") if c in latest.columns}
+        {c: tidy_code(c) for c in ("cod_curso", "descricao_situacao_aluno", "cidade_nascimento")}
     )
-    return tidy.select(*[c for c in REGISTER_COLUMNS if c in tidy.columns]).withColumn(
-        "motivo", register_rule(programmes))
+    return tidy.select(*REGISTER_COLUMNS).withColumn("motivo", register_rule(programmes))
 
 
 def attempt_rule():
@@ -74,21 +71,19 @@ def tidy_attempt_columns() -> dict:
 
 
 def tidy_attempts(df: DataFrame) -> DataFrame:
-    return df.withColumns({c: e for c, e in tidy_attempt_columns().items() if c in df.columns})
+    return df.withColumns(tidy_attempt_columns())
 
 
 def attempt_state(raw: DataFrame) -> DataFrame:
     """Latest posting of every attempt, untidied, with ``n_postagens`` and
     ``motivo`` -- rejected attempts included."""
     latest = latest_versions(raw, "attempt_id", "lancado_em", count_as="n_postagens")
-    return latest.select(*[c for c in ATTEMPT_COLUMNS if c in latest.columns]).withColumn("motivo", attempt_rule())
+    return latest.select(*ATTEMPT_COLUMNS).withColumn("motivo", attempt_rule())
 
 
 def finish_attempts(state: DataFrame) -> DataFrame:
     """Accepted attempts of a state table, tidied (the current-attempts table)."""
-    return tidy_attempts(state.where(F.col("motivo").isNull())).select(
-        *[c for c in ATTEMPT_COLUMNS if c in state.columns]
-    )
+    return tidy_attempts(state.where(F.col("motivo").isNull())).select(*ATTEMPT_COLUMNS)
 
 
 def validate_attempts(raw: DataFrame) -> DataFrame:
@@ -103,51 +98,24 @@ def accepted(validated: DataFrame, columns: list[str]) -> DataFrame:
     return validated.where(F.col("motivo").isNull()).select(*columns)
 
 
-# Columns the latest-version selection and the validation rules read.
-REGISTER_RULE_COLUMNS = ("mat_id", "atualizado_em", "cod_curso", "ano_de_admissao", "semestre_de_admissao")
-ATTEMPT_RULE_COLUMNS = ("attempt_id", "lancado_em", "mat_id", "ano", "semestre")
-
+def current_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted current register (one row per student), as a plan."""
+    return accepted(validate_register(read_raw(spark, source_dir, "student_register")), REGISTER_COLUMNS)
 
-def _only(raw: DataFrame, columns, rule_columns) -> DataFrame:
-    keep = {*rule_columns, *columns}
-    return raw.select(*[c for c in raw.columns if c in keep])
 
+def current_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted current attempts (one row per attempt), as a plan."""
+    return finish_attempts(attempt_state(read_raw(spark, source_dir, "course_attempts")))
 
-def current_register(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Accepted current register (one row per student), as a plan.
-
-    ``columns`` names the register columns the caller needs (the rule
-    columns are always read); the others are pruned before the latest-version
-    aggregation, whose single struct the optimizer cannot prune by itself.
-    """
-    raw = read_raw(spark, source_dir, "student_register")
-    if columns is not None:
-        raw = _only(raw, columns, REGISTER_RULE_COLUMNS)
-    validated = validate_register(raw)
-    return accepted(validated, [c for c in REGISTER_COLUMNS if c in validated.columns])
 
-
-def current_attempts(spark: SparkSession, source_dir: str, without: tuple[str, ...] = (),
-                     columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Accepted current attempts (one row per attempt), as a plan.
-
-    ``without`` names raw columns the caller does not need, or ``columns``
-    the only ones it needs (the rule columns are always read); the others are
-    pruned before the latest-version aggregation, so long free text and unused
-    columns are not carried through the shuffle.
-    """
-    raw = read_raw(spark, source_dir, "course_attempts")
-    if columns is not None:
-        raw = _only(raw, columns, ATTEMPT_RULE_COLUMNS)
-    if without:
-        raw = raw.drop(*[c for c in without if c in raw.columns])
-    return finish_attempts(attempt_state(raw))
+def filed(validated: DataFrame) -> DataFrame:
+    """Add ``estado``, which tells accepted records from rejected ones."""
+    return validated.withColumn("estado", F.when(F.col("motivo").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
 
 
 def write_validated(validated: DataFrame, path: str) -> DataFrame:
     """Write accepted and rejected records in one pass, partitioned by ``estado``."""
-    estado = F.when(F.col("motivo").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return write_table(validated.withColumn("estado", estado), path, partition_by=["estado"])
+    return write_table(filed(validated), path, partition_by=["estado"])
 
 
 def split_written(table: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -1,16 +1,14 @@
-"""Idempotent merges of arrival batches into stored tables.
-
-A stored table is kept with the source rows already applied, so re-applying a
-batch changes nothing, and late rows older than the stored version never
-overwrite it.  ``VersionedStore`` keeps each merged version in its own folder:
-a version is used only once all its parts are written, and a replayed batch
-rewrites the same version, which makes micro-batch replays after a failure
-safe.
-
-For attempts, version k stores the batch's new distinct postings (``new``),
-the merged state and the batch's rejected postings.  The applied-posting index
-is the union of the ``new`` parts of earlier versions, so it grows by one
-batch per version instead of being rewritten.
+"""Upkeep of the current-attempts table from batches of arriving postings.
+
+A batch is appended to a stored log of postings and nothing else is read or
+written, so its cost follows its own size.  Which posting of an attempt counts
+is settled when the table is read, by the rules of the full ingestion.  Copies
+of a posting count once there, so a batch may be applied again, also after a
+failure half-way, and postings may arrive in any order.
+
+The log is partitioned by ``estado``: postings that break a rule lie apart, with
+the rule in ``motivo``.  To fold the many small files of a long-lived log into few,
+merge its own ``stored_postings`` into a new folder.
 """
 
 from __future__ import annotations
@@ -18,141 +16,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans.ingest import ATTEMPT_COLUMNS, attempt_rule, finish_attempts
-
-POSTING_KEY = ["attempt_id", "lancado_em"]
+from cohortlab.plans.ingest import ATTEMPT_COLUMNS, attempt_rule, attempt_state, filed, finish_attempts
 
-
-ATTEMPT_STATE_SCHEMA = (
+POSTING_SCHEMA = (
     "attempt_id bigint, mat_id bigint, ano int, semestre int, cod_disciplina string, cod_departamento string, "
     "carater string, situacao string, media_final double, exame_especial double, lancado_em timestamp_ntz, "
-    "observacao string, n_postagens bigint, motivo string"
+    "observacao string, motivo string, estado string"
 )
 
-
-def empty_attempt_state(spark: SparkSession) -> DataFrame:
-    """An empty attempt state table."""
-    return spark.createDataFrame([], ATTEMPT_STATE_SCHEMA)
+
+def append_postings(batch: DataFrame, out_dir: str) -> None:
+    """Add a batch of raw postings to the log at ``out_dir``."""
+    postings = filed(batch.select(*ATTEMPT_COLUMNS[:-1]).withColumn("motivo", attempt_rule()))
+    postings.write.mode("append").partitionBy("estado").parquet(f"{out_dir}/postings")
+
+
+def stored_postings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every posting of the log, copies included."""
+    return spark.read.schema(POSTING_SCHEMA).parquet(f"{out_dir}/postings")
+
+
+def stored_attempts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current-attempts table: accepted latest postings, tidied."""
+    return finish_attempts(attempt_state(stored_postings(spark, out_dir)))
 
 
-def new_postings(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Distinct postings of ``batch`` not among the ``seen`` posting keys."""
-    new = batch.select(*ATTEMPT_COLUMNS[:-1]).dropDuplicates(POSTING_KEY)
-    return new if seen is None else new.join(seen.select(*POSTING_KEY), POSTING_KEY, "left_anti")
-
-
-def merge_attempts(state: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge distinct, not yet applied postings into the attempt state table.
-
-    ``state`` holds the latest posting of every attempt (rejected ones
-    included, with ``motivo``).  A newer posting replaces its attempt's row;
-    an older one only adds to ``n_postagens``.
-    """
-    posting_cols = ATTEMPT_COLUMNS[:-1]
-    others = [c for c in posting_cols if c != "attempt_id"]
-    # ``new`` holds distinct postings, so one aggregation gives both the latest
-    # posting and the number of new postings of each attempt.
-    incoming = new.groupBy("attempt_id").agg(
-        F.max_by(F.struct(*others), F.col("lancado_em")).alias("_row"), F.count(F.lit(1)).alias("n_postagens")
-    ).select("attempt_id", *[F.col(f"_row.{c}").alias(c) for c in others], "n_postagens")
-    o, n = state.alias("o"), incoming.alias("n")
-    merged = o.join(n, F.col("o.attempt_id") == F.col("n.attempt_id"), "full_outer")
-    newer = F.col("o.attempt_id").isNull() | (
-        F.col("n.attempt_id").isNotNull() & (F.col("n.lancado_em") > F.col("o.lancado_em"))
-    )
-    cols = []
-    for c in ATTEMPT_COLUMNS:
-        if c == "attempt_id":
-            cols.append(F.coalesce(F.col("o.attempt_id"), F.col("n.attempt_id")).alias(c))
-        elif c == "n_postagens":
-            cols.append((F.coalesce(F.col("o.n_postagens"), F.lit(0)) +
-                         F.coalesce(F.col("n.n_postagens"), F.lit(0))).alias(c))
-        else:
-            cols.append(F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
-    return merged.select(*cols).withColumn("motivo", attempt_rule())
-
-
-class VersionedStore:
-    """Versions of a set of tables under one folder: ``v<k>/<part>``.  Version
-    k is complete once every part carries Spark's ``_SUCCESS`` marker."""
-
-    def __init__(self, spark: SparkSession, root: str, parts: tuple[str, ...]):
-        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _complete(self, k: int) -> bool:
-        return all(self._fs.exists(self._path(f"{self.root}/v{k}/{p}/_SUCCESS")) for p in self.parts)
-
-    def versions(self) -> list[int]:
-        if not self._fs.exists(self._path(self.root)):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(self._path(self.root))]
-        ks = sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
-        return [k for k in ks if self._complete(k)]
-
-    def read(self, k: int) -> dict[str, DataFrame]:
-        return {p: self.read_part(k, p) for p in self.parts}
-
-    def read_part(self, k: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{k}/{part}")
-
-    def union(self, part: str, versions: list[int]) -> DataFrame | None:
-        """One part of several versions read as one table (None if no version)."""
-        if not versions:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/v{k}/{part}" for k in versions])
-
-    def latest(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
-
-    def following(self) -> int:
-        """The number of the version to write next."""
-        latest = self.latest()
-        return 0 if latest is None else latest + 1
-
-    def before(self, k: int) -> list[int]:
-        return [v for v in self.versions() if v < k]
-
-    def latest_before(self, k: int) -> int | None:
-        earlier = self.before(k)
-        return earlier[-1] if earlier else None
-
-    def write_part(self, k: int, part: str, df: DataFrame) -> DataFrame:
-        """Write one part of version k (replacing a partial or replayed one) and read it back."""
-        df.write.mode("overwrite").parquet(f"{self.root}/v{k}/{part}")
-        return self.read_part(k, part)
-
-    def write(self, k: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return {p: self.write_part(k, p, tables[p]) for p in self.parts}
-
-
-ATTEMPT_PARTS = ("new", "state", "quarantine")
-
-
-def merge_attempt_version(store: VersionedStore, k: int, batch: DataFrame) -> dict[str, DataFrame]:
-    """Merge ``batch`` into the latest complete version before k; store it as k.
-
-    Parts are written in order -- new postings, state, quarantine -- each read
-    back before the next is computed, so no stage runs twice.  The quarantine
-    holds the batch's postings that became their attempt's latest posting and
-    are rejected.
-    """
-    earlier = store.before(k)
-    state = store.read_part(earlier[-1], "state") if earlier else empty_attempt_state(store.spark)
-    new = store.write_part(k, "new", new_postings(batch, store.union("new", earlier)))
-    merged = store.write_part(k, "state", merge_attempts(state, new))
-    rejected = merged.where(F.col("motivo").isNotNull()).join(new.select(*POSTING_KEY), POSTING_KEY, "left_semi")
-    quarantine = store.write_part(k, "quarantine", rejected)
-    return {"new": new, "state": merged, "quarantine": quarantine, "previous": state}
+def stored_rejections(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The attempts whose latest posting is rejected, with the rule it breaks."""
+    state = attempt_state(stored_postings(spark, out_dir))
+    return state.where(F.col("motivo").isNotNull())
 
 
 def merge_attempt_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
-    """Apply batches of raw postings in order; returns the current-attempts
-    table (accepted latest postings, tidied) after the last one."""
-    store = VersionedStore(spark, out_dir, ATTEMPT_PARTS)
-    for k, batch in enumerate(batches, start=store.following()):
-        merge_attempt_version(store, k, batch)
-    return finish_attempts(store.read_part(store.latest(), "state"))
+    """Apply batches of raw postings and return the current-attempts table."""
+    for batch in batches:
+        append_postings(batch, out_dir)
+    return stored_attempts(spark, out_dir)

@@ -1,7 +1,10 @@
-"""Dropout risk: a logistic regression on student and term features.
+"""Dropout risk: a logistic regression on what is known early in a student's course.
 
-Students whose current status says they left (withdrew, were dismissed or
-transferred) are positives, graduates are negatives; every student is scored.
+Only the register's admission fields and the first terms attended are features, for
+students who left, graduated or are still enrolled alike.  What comes later, such as
+hours completed or terms attended, would tell the model who has finished rather than
+who is at risk.  Students whose current status says they left (withdrew, were dismissed
+or transferred) are positives, graduates are negatives; every student is scored.
 Training is Spark ML's distributed optimizer over the feature vectors; no data
 goes through the driver.
 """
@@ -16,16 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import academic
-from cohortlab.plans.ingest import ANALYSIS_DROPS, current_attempts, current_register
-from cohortlab.plans.scores import final_scores, term_summary
+from cohortlab.operators.features import age_at_admission, fill_entrance_exam, nearby_city_flag
+from cohortlab.plans.ingest import current_attempts, current_register
+from cohortlab.plans.scores import term_summary
 from cohortlab.plans.status import current_status_table
-from cohortlab.plans.students import student_features
-from cohortlab.sources import read_raw, work_root
+from cohortlab.sources import work_root
+
+#: Attended terms that the features may see.
+EARLY_TERMS = 2
 
 FEATURES = [
-    "idade_que_entrou", "regiao_proxima", "classificacao_vestibular", "pontuacao_vestibular", "pct_cursado",
-    "pct_infinito", "n_periodos", "coeficiente_final", "melhor_semestral", "media_semestral", "frac_aprovadas",
-    "frac_reprovadas", "frac_trancadas", "frac_canceladas", "frac_online", "tentativas_por_periodo", "passou_do_tempo",
+    "idade_que_entrou", "regiao_proxima", "classificacao_vestibular", "pontuacao_vestibular", "coeficiente_final",
+    "melhor_semestral", "media_semestral", "frac_aprovadas", "frac_reprovadas", "frac_trancadas", "frac_canceladas",
+    "frac_online", "tentativas_por_periodo",
 ]
 
 
@@ -34,43 +40,42 @@ def _safe(c: Column) -> Column:
     return F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")), c).otherwise(F.lit(0.0))
 
 
-def risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per accepted student: model features, current status and label
-    (1 left, 0 graduated, null otherwise)."""
-    register = current_register(spark, source_dir)
-    attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
-    students = student_features(register, read_raw(spark, source_dir, "course_attempts"))
-    summary = term_summary(attempts, register)
-    final = final_scores(summary)
+def early_features(register: DataFrame, attempts: DataFrame, terms: int = EARLY_TERMS) -> DataFrame:
+    """One row of ``FEATURES`` per student of the register, from the admission fields
+    and the first ``terms`` terms that the student attended."""
+    summary = term_summary(attempts, register).where(F.col(academic.ORDINAL) <= terms)
     total = F.sum("n_tentativas")
+
+    def share(outcome: str) -> Column:
+        return F.sum(F.coalesce(f"qnt_de_disciplinas_{outcome}_no_periodo", F.lit(0))) / total
+
     per_student = summary.groupBy("mat_id").agg(
+        F.max_by("coeficiente_acumulado", academic.ORDINAL).alias("coeficiente_final"),
+        F.max("coeficiente_semestral").alias("melhor_semestral"),
         F.avg("coeficiente_semestral").alias("media_semestral"),
-        (F.sum(F.coalesce("qnt_de_disciplinas_ap_no_periodo", F.lit(0))) / total).alias("frac_aprovadas"),
-        (F.sum(F.coalesce("qnt_de_disciplinas_rp_no_periodo", F.lit(0))) / total).alias("frac_reprovadas"),
-        (F.sum(F.coalesce("qnt_de_disciplinas_tr_no_periodo", F.lit(0))) / total).alias("frac_trancadas"),
-        (F.sum(F.coalesce("qnt_de_disciplinas_ca_no_periodo", F.lit(0))) / total).alias("frac_canceladas"),
+        share("ap").alias("frac_aprovadas"),
+        share("rp").alias("frac_reprovadas"),
+        share("tr").alias("frac_trancadas"),
+        share("ca").alias("frac_canceladas"),
         F.avg(F.col("online").cast("double")).alias("frac_online"),
         (total / F.count(F.lit(1))).alias("tentativas_por_periodo"),
     )
-    status = current_status_table(spark, source_dir).select("mat_id", "situacao_atual")
-    df = (
-        students.join(final.select("mat_id", "coeficiente_final", "melhor_semestral"), "mat_id", "left")
-        .join(per_student, "mat_id", "left")
-        .join(status, "mat_id", "left")
+    students = fill_entrance_exam(nearby_city_flag(age_at_admission(register)))
+    return students.join(per_student, "mat_id", "left").select(
+        "mat_id", *[_safe(F.col(c).cast("double")).alias(c) for c in FEATURES]
     )
+
+
+def risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per accepted student: early features, current status and label (1 left, 0
+    graduated, null otherwise)."""
+    features = early_features(current_register(spark, source_dir), current_attempts(spark, source_dir))
+    status = current_status_table(spark, source_dir).select("mat_id", "situacao_atual")
     label = (
         F.when(F.col("situacao_atual").isin(*academic.LEFT_STATUSES), F.lit(1.0))
         .when(F.col("situacao_atual") == academic.GRADUATED_STATUS, F.lit(0.0))
     )
-    cols = {
-        "pct_infinito": (F.abs(F.col("pct_cursado")) == float("inf")).cast("double"),
-        "passou_do_tempo": (F.col("flag_situacao") == "passou_do_tempo").cast("double"),
-    }
-    df = df.withColumns(cols)
-    return df.select(
-        "mat_id", "situacao_atual", label.alias("rotulo"),
-        *[_safe(F.col(c).cast("double")).alias(c) for c in FEATURES],
-    )
+    return features.join(status, "mat_id", "left").select("mat_id", "situacao_atual", label.alias("rotulo"), *FEATURES)
 
 
 def fit_risk_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:

@@ -17,7 +17,6 @@ from cohortlab.operators.sequence import running_totals
 from cohortlab.operators.terms import DEPARTMENT_COUNTS, KIND_COUNTS, OUTCOME_COUNTS, RunningScore, TermMean, term_table
 from cohortlab.operators.timeline import with_term_columns
 from cohortlab.plans.ingest import (
-    ANALYSIS_DROPS,
     ATTEMPT_COLUMNS,
     REGISTER_COLUMNS,
     current_attempts,
@@ -54,7 +53,7 @@ def attempt_features(attempts: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def attempt_feature_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
+    attempts = current_attempts(spark, source_dir)
     return attempt_features(attempts, current_register(spark, source_dir))
 
 
@@ -97,9 +96,8 @@ def term_summary(attempts: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def term_summary_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    attempts = current_attempts(spark, source_dir, without=ANALYSIS_DROPS)
-    # Only the accepted student ids are read from the register.
-    return term_summary(attempts, current_register(spark, source_dir, columns=()))
+    attempts = current_attempts(spark, source_dir)
+    return term_summary(attempts, current_register(spark, source_dir))
 
 
 def student_term_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,16 +160,15 @@ def score_ranking(final: DataFrame, register: DataFrame) -> DataFrame:
 
 def cohort_score_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students ranked by final running score within programme and admission year."""
-    # Programme and admission year are rule columns, so nothing else is read.
-    register = current_register(spark, source_dir, columns=())
-    final = final_scores(term_summary(current_attempts(spark, source_dir, without=ANALYSIS_DROPS), register))
+    register = current_register(spark, source_dir)
+    final = final_scores(term_summary(current_attempts(spark, source_dir), register))
     return score_ranking(final, register)
 
 
 def enem_cohort_score_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final running scores of students admitted before and from 2011, per programme."""
-    register = current_register(spark, source_dir, columns=())
-    final = final_scores(term_summary(current_attempts(spark, source_dir, without=ANALYSIS_DROPS), register))
+    register = current_register(spark, source_dir)
+    final = final_scores(term_summary(current_attempts(spark, source_dir), register))
     scored = scores_by_cohort(final, register)
     coorte = F.when(F.col("ano_de_admissao") < academic.ENEM_START_YEAR, F.lit("before_enem")).otherwise(
         F.lit("after_enem")
@@ -200,7 +197,10 @@ def nearby_city_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def online_term_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grades and pass rates of remote-teaching terms against all other terms."""
-    rows = attempt_feature_plan(spark, source_dir)
+    # Accepted attempts always have a term, so those of accepted students are the
+    # feature table's rows; nothing here needs its per-term features.
+    students = current_register(spark, source_dir).select(S)
+    rows = outcome_group(with_term_columns(current_attempts(spark, source_dir))).join(students, S, "left_semi")
     g = F.col("situacao_agrupada")
     out = rows.groupBy(F.coalesce(F.col("tag_online") == "1", F.lit(False)).alias("online")).agg(
         F.count(F.lit(1)).alias("n_tentativas"),

@@ -10,16 +10,14 @@ from cohortlab.operators.status import (
     STATUS_COLUMNS,
     current_status,
     distinct_events,
-    empty_status,
-    merge_status,
     status_at_year_starts,
     status_intervals,
 )
 from cohortlab.plans.ingest import current_register
-from cohortlab.plans.merge import VersionedStore
 from cohortlab.plans.students import student_feature_plan
-from cohortlab.sources import new_run_dir, read_raw, write_table
+from cohortlab.sources import RAW_SCHEMAS, new_run_dir, read_raw, write_table
 
+EVENTS = RAW_SCHEMAS["status_events"]
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,24 +45,16 @@ def status_events_clean(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def merge_status_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
-    """Apply arrival batches of raw events in order to the stored status table.
+    """Apply arrival batches of raw events and return the current status table.
 
-    Every merge is stored as a new version of the table and of its
-    applied-event index and read back, so each batch starts from a short
-    lineage, and re-running a batch rewrites the same version.  Returns the
-    final status table.
+    A batch is only appended to the stored events, so its cost follows its own
+    size.  The status that counts is settled on reading, where an event counts once
+    however often it was delivered or applied, and a late one never hides a newer one.
     """
-    store = VersionedStore(spark, out_dir, ("state", "seen"))
-    for k, batch in enumerate(batches, start=store.following()):
-        prev = store.latest_before(k)
-        if prev is None:
-            current, seen = empty_status(spark)
-        else:
-            stored = store.read(prev)
-            current, seen = stored["state"], stored["seen"]
-        current, seen = merge_status(current, seen, batch)
-        store.write(k, {"state": current, "seen": seen})
-    return store.read_part(store.latest(), "state").select(*STATUS_COLUMNS)
+    for batch in batches:
+        batch.select(*EVENTS.names).write.mode("append").parquet(f"{out_dir}/events")
+    stored = spark.read.schema(EVENTS).parquet(f"{out_dir}/events")
+    return current_status(distinct_events(stored)).select(*STATUS_COLUMNS)
 
 
 def current_status_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +106,7 @@ def cohort_survival_by_status(spark: SparkSession, source_dir: str, years: int |
     if last_year is None:
         latest = events.agg(F.max("vigente_desde")).first()[0]
         last_year = latest.year if latest is not None else 0
-    students = current_register(spark, source_dir, columns=()).select("mat_id", "cod_curso", "ano_de_admissao")
+    students = current_register(spark, source_dir).select("mat_id", "cod_curso", "ano_de_admissao")
     at = status_at_year_starts(status_intervals(events), students, years, last_year)
     cohort = ["cod_curso", "ano_de_admissao"]
     s = F.col("situacao")

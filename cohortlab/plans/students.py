@@ -190,10 +190,10 @@ def term_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     first and last term, the number of interruptions between consecutive
     attended terms, the regular semesters skipped in all and the longest
     interruption.  Terms are the folded terms of the current attempts."""
-    cur = current_attempts(spark, source_dir, columns=()).select(
+    cur = current_attempts(spark, source_dir).select(
         "mat_id", "ano", fold_semester("ano", "semestre").alias("semestre_ajustado")
     )
     # Keep accepted students after reducing the rows to one per student: a
     # student's gaps do not depend on other students.
-    students = current_register(spark, source_dir, columns=()).select("mat_id")
+    students = current_register(spark, source_dir).select("mat_id")
     return term_gaps(cur).join(students, "mat_id", "left_semi")

@@ -166,12 +166,11 @@ def timeline(
         *mean_cols,
         *run_cols,
     )
-    registered = adm.select(S, "_n_rows", F.when(~F.col("valido"), F.col("motivo")).alias("_adm_motivo"))
-    quarantine = (
-        rows.join(registered, S, "inner")
-        .withColumn("motivo", F.coalesce(F.col("_adm_motivo"), F.when(F.col(T).isNull(), F.lit("termo_nulo"))))
-        .where(F.col("motivo").isNotNull())
-    )
+    # Only the few students without a valid admission meet all attempts; the others
+    # meet only rows without a term.
+    unplaced = attempts.join(adm.where(~F.col("valido")).select(S, "_n_rows", "motivo"), S, "inner")
+    undated = rows.where(F.col(T).isNull()).drop(T, "tag_online").join(valid.select(S, "_n_rows"), S, "inner")
+    quarantine = unplaced.unionByName(undated.withColumn("motivo", F.lit("termo_nulo")))
     quarantine = replicate(quarantine, F.col("_n_rows")).select(*attempts.columns, "motivo")
     return out, quarantine
 

@@ -1,15 +1,12 @@
 """Streaming upkeep of the current-attempts table and per-course pass counts.
 
-Every micro-batch of postings is merged into a versioned attempt state (see
-``cohortlab.plans.merge``): version k is written from version k-1 and the
-batch, and a replayed batch after a failure rewrites the same version, so the
-table is exact once the stream is drained, whatever the order or size of the
-batches.  No posting is dropped for lateness: the state holds every attempt,
-and the posting index recognises repeats.
+Every micro-batch of postings is appended to the posting log (see
+``cohortlab.plans.merge``).  A batch replayed after a failure only adds copies,
+which count once, so the tables are exact once the stream is drained, whatever
+the order or size of the batches.  No posting is dropped for lateness.
 
-The course statistics are kept incrementally: for the attempts a batch
-touches, the previous version's contribution is retracted and the new one
-added, so a correction moves its attempt between counts.
+Both tables are read from the log, so a correction moves its attempt from one
+count to another without anything to take back.
 """
 
 from __future__ import annotations
@@ -19,65 +16,34 @@ from pyspark.sql import functions as F
 
 from cohortlab import academic
 from cohortlab.functions import fold_semester, term_code
-from cohortlab.plans.ingest import finish_attempts
-from cohortlab.plans.merge import ATTEMPT_PARTS, VersionedStore, empty_attempt_state, merge_attempt_version
+from cohortlab.plans.merge import append_postings, stored_attempts
 from cohortlab.sources import new_run_dir
 from cohortlab.streaming.sources import read_stream, table_location
 
-STATS_PARTS = (*ATTEMPT_PARTS, "stats")
 
-
-def _contributions(state: DataFrame, sign: int) -> DataFrame:
-    cur = finish_attempts(state).where(F.col("cod_disciplina").isNotNull())
-    return cur.select(
-        "cod_disciplina",
-        term_code("ano", fold_semester("ano", "semestre")).alias("periodo"),
-        F.lit(sign).cast("long").alias("n_tentativas"),
-        (F.coalesce(F.col("situacao") == academic.APPROVED, F.lit(False)).cast("long") * F.lit(sign)).alias("n_aprovados"),
+def course_counts(attempts: DataFrame) -> DataFrame:
+    """Current attempts and passes per course and folded term."""
+    return attempts.where(F.col("cod_disciplina").isNotNull()).groupBy(
+        "cod_disciplina", term_code("ano", fold_semester("ano", "semestre")).alias("periodo")
+    ).agg(
+        F.count(F.lit(1)).alias("n_tentativas"),
+        F.count_if(F.col("situacao") == academic.APPROVED).alias("n_aprovados"),
     )
 
 
-def _empty_stats(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "cod_disciplina string, periodo double, n_tentativas bigint, n_aprovados bigint")
-
-
-def upsert_batch(store: VersionedStore, batch: DataFrame, batch_id: int, with_stats: bool = False) -> None:
-    """Merge one micro-batch into the stored attempt state (and statistics)."""
-    parts = merge_attempt_version(store, batch_id, batch)
-    if not with_stats:
-        return
-    earlier = store.before(batch_id)
-    stats = store.read_part(earlier[-1], "stats") if earlier else _empty_stats(store.spark)
-    touched = parts["new"].select("attempt_id").distinct()
-    delta = _contributions(parts["state"].join(touched, "attempt_id", "left_semi"), 1).unionByName(
-        _contributions(parts["previous"].join(touched, "attempt_id", "left_semi"), -1)
-    )
-    summed = stats.unionByName(delta).groupBy("cod_disciplina", "periodo").agg(
-        F.sum("n_tentativas").alias("n_tentativas"), F.sum("n_aprovados").alias("n_aprovados")
-    )
-    store.write_part(batch_id, "stats", summed.where(F.col("n_tentativas") != 0))
-
-
-def run_attempt_stream(spark: SparkSession, postings: DataFrame, out_dir: str, with_stats: bool = False,
-                       checkpoint: str | None = None) -> VersionedStore:
-    """Drain the postings stream into the store at ``out_dir`` (resuming from
-    ``checkpoint`` if it holds progress) and return the store."""
-    store = VersionedStore(spark, f"{out_dir}/versions", STATS_PARTS if with_stats else ATTEMPT_PARTS)
+def run_attempt_stream(spark: SparkSession, postings: DataFrame, out_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Drain the postings stream into the log at ``out_dir`` (resuming from
+    ``checkpoint`` if it holds progress) and return the current attempts."""
+    # A feed without files starts no batch; its log is this empty one.
+    append_postings(spark.createDataFrame([], postings.schema), out_dir)
     query = (
-        postings.writeStream.foreachBatch(lambda df, k: upsert_batch(store, df, k, with_stats))
+        postings.writeStream.foreachBatch(lambda batch, _: append_postings(batch, out_dir))
         .option("checkpointLocation", checkpoint or f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store
-
-
-def current_table(store: VersionedStore) -> DataFrame:
-    k = store.latest()
-    if k is None:
-        return finish_attempts(empty_attempt_state(store.spark))
-    return finish_attempts(store.read_part(k, "state"))
+    return stored_attempts(spark, out_dir)
 
 
 def attempts_stream_current(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -87,18 +53,14 @@ def attempts_stream_current(spark: SparkSession, source_dir: str, out_dir: str |
     out_dir = out_dir or new_run_dir(spark, "attempts_stream_current")
     stream = read_stream(spark, table_location(source_dir, "course_attempts"), "course_attempts",
                          max_files_per_trigger)
-    return current_table(run_attempt_stream(spark, stream, out_dir))
+    return run_attempt_stream(spark, stream, out_dir)
 
 
 def attempts_stream_course_stats(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the postings and keep per-course, per-term attempt and pass
-    counts of the current attempts; returns them once the stream is drained."""
+    """Stream the postings and return per-course, per-term attempt and pass
+    counts of the current attempts once the stream is drained."""
     out_dir = out_dir or new_run_dir(spark, "attempts_stream_course_stats")
     stream = read_stream(spark, table_location(source_dir, "course_attempts"), "course_attempts",
                          max_files_per_trigger)
-    store = run_attempt_stream(spark, stream, out_dir, with_stats=True)
-    k = store.latest()
-    if k is None:
-        return _empty_stats(spark)
-    return store.read_part(k, "stats").select("cod_disciplina", "periodo", "n_tentativas", "n_aprovados")
+    return course_counts(run_attempt_stream(spark, stream, out_dir))

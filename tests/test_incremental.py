@@ -8,11 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortlab.plans.ingest import current_attempts
-from cohortlab.plans.merge import ATTEMPT_PARTS, VersionedStore, merge_attempt_batches
+from cohortlab.plans.ingest import attempt_state, current_attempts
+from cohortlab.plans.merge import append_postings, merge_attempt_batches, stored_attempts, stored_postings, stored_rejections
 from cohortlab.plans.status import current_status_table, merge_status_batches
 from cohortlab.sources import read_raw
-from cohortlab.streaming.attempts import current_table, run_attempt_stream, upsert_batch
+from cohortlab.streaming.attempts import course_counts, run_attempt_stream
 from cohortlab.streaming.sources import read_stream
 from cohortlab.streaming.status import run_daily_counts
 from tests.compare import rows_of
@@ -70,19 +70,22 @@ def test_attempt_stream_restart(spark):
     src = scratch()
     pieces = _split_files(spark, "course_attempts", 4, f"{src}/split")
     inbox, out = f"{src}/inbox", f"{src}/out"
-    first = spark.read.parquet(*pieces[:2]).drop("_part")
-    first.write.parquet(f"{inbox}/a")
-    run_attempt_stream(spark, read_stream(spark, f"{inbox}/*", "course_attempts", 1), out, with_stats=True)
-    rest = spark.read.parquet(*pieces[2:]).drop("_part")
-    rest.write.parquet(f"{inbox}/b")
-    store = run_attempt_stream(spark, read_stream(spark, f"{inbox}/*", "course_attempts", 1), out, with_stats=True)
-    assert same(current_table(store), current_attempts(spark, data_dir("odd")))
-    k = store.latest()
-    replay = spark.read.parquet(f"{inbox}/b")
-    before = store.read_part(k, "stats")
-    upsert_batch(store, replay, k + 1, with_stats=True)
-    assert same(store.read_part(k + 1, "stats"), before)
-    assert same(current_table(store), current_attempts(spark, data_dir("odd")))
+    want = current_attempts(spark, data_dir("odd"))
+    spark.read.parquet(*pieces[:2]).drop("_part").write.parquet(f"{inbox}/a")
+    run_attempt_stream(spark, read_stream(spark, f"{inbox}/*", "course_attempts", 1), out)
+    spark.read.parquet(*pieces[2:]).drop("_part").write.parquet(f"{inbox}/b")
+    got = run_attempt_stream(spark, read_stream(spark, f"{inbox}/*", "course_attempts", 1), out)
+    assert same(got, want)
+    assert same(course_counts(got), course_counts(want))
+    append_postings(spark.read.parquet(f"{inbox}/b"), out)  # a batch replayed after a failure
+    assert same(stored_attempts(spark, out), want)
+    assert same(course_counts(stored_attempts(spark, out)), course_counts(want))
+
+
+def test_attempt_stream_without_files(spark):
+    inbox = scratch()
+    got = run_attempt_stream(spark, read_stream(spark, inbox, "course_attempts"), scratch())
+    assert got.count() == 0 and got.columns == current_attempts(spark, data_dir("odd")).columns
 
 
 def test_daily_counts_restart_counts_once(spark):
@@ -101,10 +104,24 @@ def test_daily_counts_restart_counts_once(spark):
     assert same(got, want)
 
 
-def test_versioned_store_ignores_partial_versions(spark):
-    root = scratch()
-    store = VersionedStore(spark, root, ATTEMPT_PARTS)
-    df = spark.createDataFrame([(1,)], "x int")
-    store.write(0, {p: df for p in ATTEMPT_PARTS})
-    df.write.parquet(f"{root}/v1/state")
-    assert store.versions() == [0] and store.latest_before(5) == 0
+def test_merge_writes_only_the_batch(spark):
+    raw, out = read_raw(spark, data_dir("odd"), "course_attempts"), scratch()
+    merge_attempt_batches(spark, [raw], out)
+    before = set(stored_postings(spark, out).inputFiles())
+    batch = raw.limit(7)
+    merge_attempt_batches(spark, [batch], out)
+    after = set(stored_postings(spark, out).inputFiles())
+    assert before < after
+    assert spark.read.parquet(*(after - before)).count() == 7
+
+
+def test_half_applied_batch_is_completed_by_the_next_try(spark):
+    raw, out = read_raw(spark, data_dir("odd"), "course_attempts"), scratch()
+    append_postings(raw.where("attempt_id % 2 = 0"), out)  # stands for a write that stopped half-way
+    assert same(merge_attempt_batches(spark, [raw], out), current_attempts(spark, data_dir("odd")))
+
+
+def test_stored_rejections_equal_rebuild(spark):
+    raw, out = read_raw(spark, data_dir("odd"), "course_attempts"), scratch()
+    merge_attempt_batches(spark, [raw.where("attempt_id % 2 = 0"), raw, raw], out)
+    assert same(stored_rejections(spark, out), attempt_state(raw).where("motivo is not null"))

@@ -4,25 +4,41 @@ main plans have the shape they are designed for."""
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from cohortlab.plans import attempts, scores, timeline
 from cohortlab.plans.ingest import current_register
-from cohortlab.plans.risk import FEATURES, dropout_risk_model, fit_risk_model, score_risk
+from cohortlab.plans.risk import dropout_risk_model, early_features, fit_risk_model, score_risk
 from tests.conftest import data_dir
 
 
-def test_risk_model_learns_on_held_out(spark):
-    # Made-up students for the test: leaving depends on the final score and
-    # the share of failed courses, plus noise.
+ATTEMPT = ("attempt_id bigint, mat_id bigint, ano int, semestre int, cod_disciplina string, cod_departamento string, "
+           "carater string, situacao string, media_final double")
+REGISTER = ("mat_id bigint, ano_de_admissao int, ano_nascimento int, cidade_nascimento string, "
+            "classificacao_vestibular int, pontuacao_vestibular double")
+
+
+def _made_up_studies(spark, n: int, terms: int):
+    """Made-up students for the test: the weaker their grades, the likelier they leave.
+    Leavers attend two terms, the others all of them."""
     rng = np.random.default_rng(7)
-    n = 4000
-    cols = {c: rng.normal(size=n) for c in FEATURES}
-    logit = -1.5 * cols["coeficiente_final"] + 1.0 * cols["frac_reprovadas"] + rng.normal(scale=0.5, size=n)
-    label = (logit > 0).astype(float)
-    pdf = pd.DataFrame({"mat_id": np.arange(n), "situacao_atual": "x", "rotulo": label, **cols})
-    feats = spark.createDataFrame(pdf)
+    rows, students, left = [], [], {}
+    for student in range(n):
+        strength = rng.normal()
+        left[student] = float(strength + rng.normal(scale=0.5) < 0)
+        students.append((student, 2015, 1996, "JOAO MONLEVADE", 10, 500.0))
+        for term in range(2 if left[student] else terms):
+            for course in range(4):
+                grade = float(np.clip(6 + 2 * strength + rng.normal(), 0, 10))
+                outcome = "APROVADO" if grade >= 6 else "REPROVADO POR NOTA"
+                rows.append((len(rows), student, 2015 + term // 2, 1 + term % 2, f"C{course}", "DECSI", "OBRIGATORIA", outcome, grade))
+    return spark.createDataFrame(students, REGISTER), spark.createDataFrame(rows, ATTEMPT), left
+
+
+def test_risk_model_learns_on_held_out(spark):
+    register, attempts, left = _made_up_studies(spark, 1200, 4)
+    labels = spark.createDataFrame(list(left.items()), "mat_id bigint, rotulo double")
+    feats = early_features(register, attempts).join(labels, "mat_id").withColumn("situacao_atual", F.lit("x")).checkpoint()
     held = F.col("mat_id") % 4 == 0
     model = fit_risk_model(feats.where(~held))
     rows = score_risk(model, feats.where(held)).select("rotulo", "previsto").collect()
@@ -31,6 +47,14 @@ def test_risk_model_learns_on_held_out(spark):
     assert accuracy > max(positives, 1 - positives) + 0.2
 
 
+def test_later_attempts_do_not_change_risk_features(spark):
+    register, attempts, _ = _made_up_studies(spark, 40, 8)
+    early = attempts.where("ano = 2015")
+    assert early.count() < attempts.count()
+    whole = sorted(early_features(register, attempts).collect())
+    assert whole == sorted(early_features(register, early).collect())
+
+
 def test_risk_scores_every_student(spark):
     d = data_dir("sf0.001")
     out = dropout_risk_model(spark, d)

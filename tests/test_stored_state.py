@@ -15,6 +15,7 @@ from cohortlab.plans.merge import merge_attempt_batches
 from cohortlab.plans.status import clean_event_log, merge_status_batches
 from cohortlab.sources import read_raw, write_table
 from cohortlab.streaming.status import run_daily_counts
+from tests.compare import rows_of
 from tests.conftest import data_dir
 
 EVENT = "event_id bigint, mat_id bigint, situacao_nova string, vigente_desde timestamp_ntz, recebido_em timestamp_ntz, origem string, motivo string"
@@ -44,7 +45,7 @@ def test_separate_status_merges_equal_one(spark):
     for k in range(3):
         merged = merge_status_batches(spark, [raw.where(F.pmod("event_id", F.lit(3)) == k)], out)
     whole = current_status(distinct_events(raw)).select(*merged.columns)
-    assert merged.count() == whole.count() and merged.exceptAll(whole).count() == 0
+    assert rows_of(map(tuple, merged.collect())) == rows_of(map(tuple, whole.collect()))
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
