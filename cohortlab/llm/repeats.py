@@ -12,6 +12,9 @@ sends them as front-coded runs, in which a suffix leaves out what it shares with
 one before.  The runs are merged by a loser tree that keeps the length of the common
 prefix of each suffix and the last one out, and so never compares these bytes again.
 Suffixes that share their anchor come out together, and their windows are compared.
+
+A common phrase can be the anchor of any number of different windows.  Such crowded
+anchors are cut into single windows, which are dealt to the tasks by their whole text.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from cohortlab.llm.tables import stored
 LENGTH, ANCHOR = 100, 32
 REACH = LENGTH - ANCHOR + 1
 BLOCK = 1 << 20
-#: Suffixes merged by one task, about.
+#: Suffixes merged by one task, about.  An anchor with more of them is crowded.
 GROUP = 20_000
+#: Windows of crowded anchors that a task holds before it sends them.
+HELD = 200_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -167,28 +172,61 @@ def merged(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, bytes
             node //= 2
 
 
+def _runs(cut: dict[int, list], windows: dict[bytes, set], parts: int) -> pa.RecordBatch:
+    """Front-coded runs of the (suffix, text before it, doc, place) filed for each part.
+
+    Of equal windows only the first can be one, so only it is sent to be compared.  The
+    others are known repeats: a row without a run, for any part."""
+    known = []
+    for window, found in windows.items():
+        ordered = sorted(found)
+        for doc, start, place in ordered:
+            if (doc, start) == ordered[0][:2]:
+                ahead = place & 127
+                cut.setdefault(zlib.crc32(window) % parts, []).append((window[ahead:], window[:ahead], doc, place))
+            else:
+                known.append((doc, place))
+    rows = []
+    for part, found in cut.items():
+        found.sort()
+        shared, rest = front_coded([f[0] for f in found])
+        numbers = (np.array([f[k] for f in found], np.int64).tobytes() for k in (2, 3))
+        rows.append((part, shared.tobytes(), rest, b"".join(f[1] for f in found), *numbers))
+    if known:
+        docs, places = np.array(known, np.int64).T
+        rows.append((int(places.sum() % parts), None, None, None, docs.tobytes(), places.tobytes()))
+    kinds = [pa.int32(), *[pa.binary()] * 5]
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["part", "shared", "rest", "before", "docs", "places"])
+
+
 def _cut_runs(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cut: dict[int, list] = {}
+            windows: dict[bytes, set] = {}
+            held = 0
             for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
                 version = zlib.crc32(text) & 0x7FFF
                 for place in set(places):
+                    crowded = place < 0
+                    place = ~place if crowded else place
                     own, start, count, offset = unpack(place)
-                    if own == version:
-                        anchor = start + offset
+                    if own != version:
+                        continue
+                    anchor = start + offset
+                    if not crowded:
                         suffix = text[anchor : start + count + LENGTH - 1]
                         cut.setdefault(zlib.crc32(suffix[:ANCHOR]) % parts, []).append((suffix, text[start:anchor], doc, place))
-            rows = []
-            for part, found in cut.items():
-                found.sort()
-                shared, rest = front_coded([f[0] for f in found])
-                numbers = (np.array([f[k] for f in found], np.int64).tobytes() for k in (2, 3))
-                rows.append((part, shared.tobytes(), rest, b"".join(f[1] for f in found), *numbers))
-            if rows:
-                kinds = [pa.int32(), *[pa.binary()] * 5]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["part", "shared", "rest", "before", "docs", "places"])
+                        continue
+                    for at in range(start, start + count):
+                        windows.setdefault(text[at : at + LENGTH], set()).add((doc, at, pack(version, at, 1, anchor - at)))
+                    held += count
+                    if held > HELD:
+                        yield _runs(cut, windows, parts)
+                        cut, windows, held = {}, {}, 0
+            yield _runs(cut, windows, parts)
 
     return run
 
@@ -210,14 +248,16 @@ def _repeated_windows(group: list[tuple[int, int, bytes]]) -> Iterator[tuple[int
 
 
 def _merge_runs(table: pa.Table) -> pa.Table:
-    runs, details = [], []
+    runs, details, out, group = [], [], [], []
     for shared, rest, before, docs, places in zip(*(table[c].to_pylist() for c in ("shared", "rest", "before", "docs", "places"))):
         places = np.frombuffer(places, np.int64)
+        if shared is None:
+            out += zip(np.frombuffer(docs, np.int64).tolist(), places.tolist())
+            continue
         _, _, count, offset = unpack(places)
         runs.append(decoded(np.frombuffer(shared, np.uint8), rest, count + LENGTH - 1 - offset))
         ends = np.cumsum(offset)
         details.append(iter(zip(np.frombuffer(docs, np.int64).tolist(), places.tolist(), [before[a:b] for a, b in zip((ends - offset).tolist(), ends.tolist())])))
-    out, group = [], []
     for run, suffix, shared in merged(runs):
         if shared < ANCHOR and group:
             out += _repeated_windows(group) if len(group) > 1 else ()
@@ -258,11 +298,15 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     anchors = docs.where("doc is not null").mapInArrow(_anchor_rows, "doc bigint, key bigint, whole bigint, place bigint, known boolean")
     alike, near = Window.partitionBy("key", "whole").orderBy("doc", "place"), Window.partitionBy("key")
     judged = anchors.repartition("key").select(
-        "doc", "place", (F.col("known") | (F.rank().over(alike) > 1)).alias("repeat"), (F.min("whole").over(near) != F.max("whole").over(near)).alias("open")
+        "doc", "place", "key", (F.col("known") | (F.rank().over(alike) > 1)).alias("repeat"), (F.min("whole").over(near) != F.max("whole").over(near)).alias("open")
     )
     judged = stored(judged.where("repeat or open"), "anchors")
     open_ = judged.where("not repeat")
-    parts = 1 + open_.count() // GROUP
+    crowded = open_.groupBy("key").count().where(F.col("count") > GROUP).select("key", F.lit(True).alias("crowded"))
+    # The sign of a place, else unused, marks a crowded anchor.
+    open_ = open_.join(crowded, "key", "left").select("doc", F.when(F.col("crowded"), F.bitwise_not("place")).otherwise(F.col("place")).alias("place"))
+    windows = F.when(F.col("place") < 0, F.shiftright(F.bitwise_not("place"), 7).bitwiseAND(127)).otherwise(1)
+    parts = 1 + (open_.agg(F.sum(windows)).first()[0] or 0) // GROUP
     texts = docs.join(open_.groupBy("doc").agg(F.collect_list("place").alias("places")), "doc").select("doc", "text", "places")
     runs = texts.mapInArrow(_cut_runs(parts), "part int, shared binary, rest binary, before binary, docs binary, places binary")
     found = runs.groupBy("part").applyInArrow(_merge_runs, "doc bigint, place bigint")

@@ -234,6 +234,17 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_repeats_around_a_crowded_phrase_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", 12)
+    rng = random.Random(9)
+    phrase = "all rights reserved by the owners of this site and their heirs"
+    ends = [prose(15, rng) for _ in range(6)]
+    rows = [(k, f"{rng.choice(ends)} {phrase} {rng.choice(ends)} {prose(9, rng)} {phrase} {prose(9, rng)}") for k in range(150)]
+    rows += [(150, rows[7][1]), (150, rows[7][1]), (151, phrase * 9)]
+    got = {(r.id, bytes(r.kept)) for r in repeats.remove_repeats(documents(spark, rows).repartition(5)).collect()}
+    assert got == set(brute_repeats(list(dict(rows).items())))
+
+
 def test_runs_are_merged_in_order():
     rng = random.Random(6)
     for count in (1, 2, 5, 8):
