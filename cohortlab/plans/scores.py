@@ -8,11 +8,11 @@ it needs no join back at all, and the per-student scores reduce it further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab import academic
-from cohortlab.operators.features import outcome_group, pass_margin, resit_flag
+from cohortlab.operators.features import age_at_admission, nearby_city_flag, outcome_group, pass_margin, resit_flag
 from cohortlab.operators.sequence import running_totals
 from cohortlab.operators.terms import DEPARTMENT_COUNTS, KIND_COUNTS, OUTCOME_COUNTS, RunningScore, TermMean, term_table
 from cohortlab.operators.timeline import with_term_columns
@@ -242,3 +242,25 @@ def course_timing_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     decided = F.col("n_aprovados") + F.col("n_reprovados")
     return out.withColumn("taxa_aprovacao", F.try_divide(F.col("n_aprovados").cast("double"), decided))
+
+
+def admission_factor_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per programme, how age, home town and entrance exam at admission go with the
+    final running score (Pearson), over the students who have a value.
+
+    A missing exam result is left out, not read as 0: the student did not sit it."""
+    register = current_register(spark, source_dir)
+    final = final_scores(term_summary(current_attempts(spark, source_dir), register))
+    factors = ["idade_que_entrou", "regiao_proxima", "classificacao_vestibular", "pontuacao_vestibular"]
+    students = nearby_city_flag(age_at_admission(register)).select(S, "cod_curso", *[F.col(f).cast("double") for f in factors])
+    rows = students.join(final.where(F.col("coeficiente_final").isNotNull()).select(S, "coeficiente_final"), S)
+
+    def correlation(factor: str) -> Column:
+        known = F.abs(factor) < float("inf")  # false for NaN, which counts as larger
+        x, y = F.when(known, F.col(factor)), F.when(known, F.col("coeficiente_final"))
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        bounded = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        return F.struct(F.lit(factor).alias("fator"), F.count(x).alias("n_alunos"), bounded.alias("correlacao"))
+
+    found = rows.groupBy("cod_curso").agg(F.array(*map(correlation, factors)).alias("all"))
+    return found.select("cod_curso", F.inline("all")).where("n_alunos > 0")

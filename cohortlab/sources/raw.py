@@ -75,6 +75,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("n_semestres_previstos", _I),
         ("carga_horaria_total", _D),
     ),
+    "course_prerequisites": _schema(
+        ("cod_disciplina", _S),
+        ("cod_requisito", _S),
+    ),
 }
 
 

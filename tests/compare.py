@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("student_register", "course_attempts", "status_events", "course_catalog", "programmes")
+TABLES = ("student_register", "course_attempts", "status_events", "course_catalog", "programmes", "course_prerequisites")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

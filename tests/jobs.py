@@ -1,6 +1,6 @@
 """Job name -> library function, for the tests."""
 
-from cohortlab.plans import approx, attempts, ingest, quality, risk, scores, status, students, timeline
+from cohortlab.plans import approx, attempts, audit, courses, ingest, quality, risk, scores, status, students, timeline
 from cohortlab.streaming import attempts as attempt_streams
 from cohortlab.streaming import status as status_streams
 
@@ -70,6 +70,13 @@ JOBS = {
     "term_gap_report": students.term_gap_report,
     "cohort_survival_by_status": status.cohort_survival_by_status,
     "course_timing_effect": scores.course_timing_effect,
+    "admission_factor_correlation": scores.admission_factor_correlation,
+    "attempt_correction_log": audit.attempt_correction_log,
+    "course_blocking_impact": courses.course_blocking_impact,
+    "course_pair_outcomes": courses.course_pair_outcomes,
+    "course_sequence_effect": courses.course_sequence_effect,
+    "degree_progress_audit": audit.degree_progress_audit,
+    "register_reconciliation": audit.register_reconciliation,
     "current_status_upsert": status.current_status_table,
     "attempts_stream_current": attempt_streams.attempts_stream_current,
     "attempts_stream_course_stats": attempt_streams.attempts_stream_course_stats,
