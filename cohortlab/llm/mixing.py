@@ -54,15 +54,31 @@ def leaf_budgets(room: dict[Path, float], weights: dict[Path, float], budget: fl
     return out
 
 
+def whole_budget(supply: dict[Path, float], weights: dict[Path, float], max_epochs: int) -> float:
+    """The smallest budget that gives every leaf its ``supply``, so one whole pass.
+    Nodes of weight 0 get nothing and do not count."""
+    if set(supply) == {()}:
+        return supply[()]
+    below: dict[str, dict[Path, float]] = {}
+    for path, tokens in supply.items():
+        below.setdefault(path[0], {})[path[1:]] = tokens
+    share = {k: weights.get((k,), 1.0) for k in below}
+    below = {k: leaves for k, leaves in below.items() if share[k] > 0}
+    own = {k: {p[1:]: w for p, w in weights.items() if len(p) > 1 and p[0] == k} for k in below}
+    unit = max((whole_budget(leaves, own[k], max_epochs) / share[k] for k, leaves in below.items()), default=0.0)
+    return sum(min(unit * share[k], max_epochs * sum(leaves.values())) for k, leaves in below.items())
+
+
 def mix(
-    docs: DataFrame, levels: Sequence, tokens, weights: dict[Path, float], share: float = 1.0, max_epochs: int = 4,
+    docs: DataFrame, levels: Sequence, tokens, weights: dict[Path, float], share: float | None = 1.0, max_epochs: int = 4,
     seed: int = 1, epoch: str = "epoch",
 ) -> DataFrame:
     """Rows of ``docs`` mixed to ``weights``, each as often as it is drawn, with the
     number of the pass in column ``epoch`` (replaced if it exists).
 
     ``levels`` are the columns of the tree from the top, ``tokens`` counts a row's
-    tokens; the budget is ``share`` of all tokens.  A null level is a node named
+    tokens; the budget is ``share`` of all tokens, or with None the smallest that reads
+    every leaf whole once, so that no row is left out.  A null level is a node named
     "", a null count is 0.  Rows without tokens come with every whole pass.  What no
     leaf can give is not made up for.  One row for each leaf reaches the driver."""
     docs = docs.drop(epoch)
@@ -73,7 +89,10 @@ def mix(
     narrow = rows.select(F.col(row).alias("row"), F.col(leaf).alias("leaf"), F.col(size).alias("tokens"))
     found = narrow.groupBy("leaf").agg(F.sum("tokens").alias("tokens"), F.from_json("leaf", "array<string>").alias("path")).collect()
     supply = {tuple(r.path): r.tokens for r in found}
-    given = leaf_budgets({p: t * max_epochs for p, t in supply.items()}, weights, share * sum(supply.values())) if supply else {}
+    budget = whole_budget(supply, weights, max_epochs) if share is None and supply else (share or 0) * sum(supply.values())
+    given = leaf_budgets({p: t * max_epochs for p, t in supply.items()}, weights, budget) if supply else {}
+    if share is None:  # rounding must not cost a leaf its whole pass
+        given = {p: max(t, supply[p]) if t else t for p, t in given.items()}
     plan = []
     for r in found:
         whole, rest = divmod(given[tuple(r.path)], r.tokens) if r.tokens else (1, 0)

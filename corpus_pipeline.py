@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.llm import decontaminate, mixing, quality, queries, sharding, simhash
-from cohortlab.llm.tables import read_table, stored
+from cohortlab.llm.tables import free_name, read_table, stored
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,10 +28,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Four fifths of the words, mixed to the weights; no document comes twice."""
+    """Every document, and those of scarce sources up to four times, to come as near to
+    the weights as that allows; ``epoch`` tells the passes apart."""
     levels = [queries.domain(), "lang", "source"]
-    mixed = mixing.mix(docs, levels, queries.words(), queries.MIX_WEIGHTS, share=0.8, max_epochs=1, epoch="__epoch")
-    return mixed.select(*docs.columns)
+    return mixing.mix(docs, levels, queries.words(), queries.MIX_WEIGHTS, share=None, epoch=free_name(docs, "epoch"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

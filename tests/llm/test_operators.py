@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlab.llm import archive, chat, decontaminate, mixing, pages, quality, repeats, sharding, simhash, topk
 from cohortlab.llm.components import connected_components
 
@@ -127,6 +128,32 @@ def test_budget_goes_to_siblings_before_other_branches(spark):
     assert mixing.mix(docs.where("false"), ["source"], "n", {}).count() == 0
 
 
+def test_pipeline_mixing_keeps_every_document(spark):
+    sources = ["src0"] + ["src1"] * 6 + ["src2"] * 3
+    rows = [(k, prose(5 + k % 7) if k % 50 else "", ("en", "de", None)[k % 3], sources[k % 10]) for k in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    passes = Counter(r.doc_id for r in mixed)
+    assert set(passes) == set(range(1500)) and max(passes.values()) == 4
+    assert len({(r.doc_id, r.epoch) for r in mixed}) == len(mixed)
+    words = Counter()
+    for r in mixed:
+        words[r.source, r.lang] += len(r.text.split())
+    # Sources of one language have equal weights; src2 has half the words of src1.
+    assert abs(words["src1", "de"] / words["src2", "de"] - 1) < 0.02
+
+
+def test_smallest_budget_that_reads_every_leaf():
+    rng = random.Random(12)
+    for _ in range(200):
+        supply = {(a, b): rng.randint(1, 99) for a in "xyz" for b in "pqr"[: rng.randint(1, 3)]}
+        weights = {p: rng.random() + 0.01 for a, b in supply for p in ((a,), (a, b))}
+        room = {p: 4 * t for p, t in supply.items()}
+        least = mixing.whole_budget(supply, weights, 4)
+        reads = lambda budget: all(t > supply[p] - 1e-6 for p, t in mixing.leaf_budgets(room, weights, budget).items())
+        assert reads(least) and not reads(least * 0.999)
+
+
 def test_shards_have_exact_sizes_and_keep_every_row(spark):
     rng = random.Random(1)
     drawn = Counter(sharding.hypergeometric(rng, 3, 8, 4) for _ in range(14_000))
