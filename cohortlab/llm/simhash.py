@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.tables import stored, word_blocks
+from cohortlab.llm.tables import free_name, stored, text_key, word_blocks
 
 SEGMENTS = 16
 WIDTH = 64 // SEGMENTS
@@ -122,11 +122,11 @@ def near_duplicates(
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component, one row
-    with its smallest id.  Rows with a null id cannot be told apart and stay."""
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    kept = found.where("id = component").groupBy("id").agg(F.min("fingerprint").alias("fingerprint"))
-    name = "__kept"
-    kept = kept.select(F.col("id").alias(name))
-    rows = docs.join(kept, docs[id_col] == kept[name])
-    once = rows.dropDuplicates([name]).select(*(docs[c] for c in docs.columns))
+    with its smallest id.  Unrelated texts that share an id are components of their
+    own.  Rows with a null id cannot be told apart and stay."""
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.when(F.col(id_col).isNotNull(), text_key(id_col, text_col)))
+    found = near_duplicates(keyed, key, text_col, shingle, distance)
+    kept = found.where("id = component").select(F.col("id").alias(key)).distinct()
+    once = keyed.join(kept, key).dropDuplicates([key]).select(*docs.columns)
     return once.unionByName(docs.where(docs[id_col].isNull()))

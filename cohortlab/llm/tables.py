@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.sources import new_run_dir
@@ -32,6 +32,12 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>"))))
 
 
+def text_key(id_col: str, text_col: str) -> Column:
+    """The id of a row and a hash of its text: rows that share an id, or have none, are
+    still told apart by what they say."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores appended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

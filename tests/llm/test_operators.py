@@ -79,6 +79,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.keep_one(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_with_shared_ids(spark):
+    one, other, third = prose(60), prose(60), prose(60)
+    docs = documents(spark, [(5, one), (5, other), (5, other), (6, one), (7, third), (3, third), (None, third)])
+    assert Counter((r.doc_id, r.text) for r in simhash.keep_one(docs).collect()) == Counter([(5, one), (5, other), (3, third), (None, third)])
+
+
 def test_quality_on_held_out_texts(spark):
     junk = lambda: " ".join([RNG.choice(WORDS)] * 30) if RNG.random() < 0.5 else " ".join(w + "$$$" for w in prose(30).split())
     rows = [(k, junk() if k % 3 == 0 else prose(40)) for k in range(600)]
