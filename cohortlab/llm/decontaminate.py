@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.tables import free_name, text_key
+
 
 def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
@@ -125,7 +127,10 @@ def find_items(
     return out
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose id has no match in ``find_items``; rows with a null id stay."""
-    found = find_items(docs, items, id_col, **options).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose text has no match in ``find_items``, whatever their
+    ids: these may be null or repeated."""
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, text_key(id_col, text_col))
+    found = find_items(keyed, items, key, text_col, **options).select(F.col("id").alias(key)).distinct()
+    return keyed.join(found, key, "left_anti").select(*docs.columns)

@@ -122,6 +122,14 @@ def test_edit_distance_and_leaks(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(documents(spark, rows), items).collect()} == {3, 4, 5, 6}
 
 
+def test_leaks_are_dropped_row_by_row(spark):
+    item, clean = prose(30), prose(80)
+    docs = documents(spark, [(None, f"a {item}"), (None, clean), (None, None), (1, item), (1, clean), (2, clean)])
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in decontaminate.drop_contaminated(docs, items).collect())
+    assert kept == Counter([(None, clean), (None, None), (1, clean), (2, clean)])
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     room = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 100.0}
     assert mixing.leaf_budgets(room, {}, 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
