@@ -50,10 +50,12 @@ def least_edits(item: str, text: str) -> int:
 
 
 class Matcher:
-    """Finds test items, given as (id, plain text), in texts."""
+    """Finds test items, given as (id, plain text), in texts.  Those of fewer than
+    ``least_chars`` characters must appear unedited and as whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        self.items = [(i, t, int(edit_share * len(t))) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, least_chars: int):
+        self.least_chars = least_chars
+        self.items = [(i, t, int(edit_share * len(t)) if len(t) >= least_chars else 0) for i, t in items]
         pieces = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [j * len(text) // (budget + 1) for j in range(budget + 2)]
@@ -74,6 +76,10 @@ class Matcher:
         found = {}
         for n, places in starts.items():
             item, body, budget = self.items[n]
+            if len(body) < self.least_chars:
+                if any(not text[max(0, at - 1) : at].isalnum() and not text[at + len(body) : at + len(body) + 1].isalnum() for at in places):
+                    found[item] = 0
+                continue
             best, done = budget + 1, -1
             for at in sorted(places):
                 if at >= 0 and text.startswith(body, at):
@@ -96,8 +102,9 @@ def find_items(
     """(id, item, edits): every test item that a document holds with at most
     ``edit_share`` of its characters edited, and its fewest edits there.
 
-    Items of fewer than ``least_chars`` characters would match by chance and are
-    left out, as are null ones.  The items are taken in blocks of about
+    Items of fewer than ``least_chars`` characters would match by chance if edited or
+    inside words, so they count only unedited and as whole words.  Null and blank items
+    are left out.  The items are taken in blocks of about
     ``block_chars`` characters, each block a pass over the documents, so that what
     an executor holds does not grow with them.  Repeated document rows give
     repeated result rows."""
@@ -109,11 +116,11 @@ def find_items(
     out = None
     for block in range(max(1, blocks)):
         chosen = items.where(F.pmod(F.xxhash64("item"), F.lit(max(1, blocks))) == block).collect()
-        chosen = [(r.item, t) for r in chosen if len(t := plain(r.text)) >= least_chars]
+        chosen = [(r.item, t) for r in chosen if (t := plain(r.text))]
         shared = docs.sparkSession.sparkContext.broadcast(sorted(chosen))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(shared.value, edit_share) if shared.value else None
+            matcher = Matcher(shared.value, edit_share, least_chars) if shared.value else None
             for batch in batches if matcher else ():
                 rows = [(k, i, e) for k, t in enumerate(batch.column(1)) for i, e in matcher.find(t.as_py()).items()]
                 at = pa.array([r[0] for r in rows], pa.int64())

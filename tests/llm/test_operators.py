@@ -130,6 +130,13 @@ def test_leaks_are_dropped_row_by_row(spark):
     assert kept == Counter([(None, clean), (None, None), (1, clean), (2, clean)])
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    rows = [(1, "It says: Forty  Two."), (2, "forty twos"), (3, "xforty two"), (4, "forty tvo"), (5, "forty two"), (6, "forty twos or forty two")]
+    items = spark.createDataFrame([(7, "forty two"), (8, " "), (9, None)], "item_id long, text string")
+    found = decontaminate.find_items(documents(spark, rows), items, edit_share=0.2).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 0), (5, 7, 0), (6, 7, 0)]
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     room = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 100.0}
     assert mixing.leaf_budgets(room, {}, 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
