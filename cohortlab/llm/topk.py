@@ -104,7 +104,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
 
     Vectors hold whole numbers as doubles, so that products are exact.  Rows with a
     null id or vector take no part; a query never finds a row with its own id, and
-    repeated rows are found as often as they come.  The queries are taken in blocks
+    repeated rows are found as often as they come.  A query that comes again with the
+    same vector is answered once, one with another vector on its own.  The queries are taken in blocks
     of a fixed size, each a pass over all rows."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), queries.alias("asks"))
     rows = rows.where("id is not null and vector is not null")
@@ -115,13 +116,13 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
     asked, width = rows.agg(F.count_if("asks"), F.max(F.size("vector"))).first()
     blocks, out = max(1, -(-asked // QUERIES)), None
     for block in range(blocks):
-        chosen = rows.where("asks").where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "vector").toArrow()
+        chosen = rows.where("asks").where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "vector").distinct().toArrow()
         chosen = chosen.combine_chunks()
         ids = chosen["id"].to_numpy()
         asks = matrix(chosen["vector"].combine_chunks(), width) if len(ids) else np.empty((0, 1))
         shared = vectors.sparkSession.sparkContext.broadcast((ids, asks))
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, block=block) -> Iterator[pa.RecordBatch]:
             best = Best(*shared.value, k)
             for batch in batches if len(best.ids) else ():
                 for start in range(0, len(batch), BUCKET):
@@ -129,10 +130,11 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
                     best.add(bucket.column(0).to_numpy(), matrix(bucket.column(1), width))
             sizes = [len(x) for x in best.found]
             if sum(sizes):
-                columns = np.repeat(best.ids, sizes), np.concatenate(best.found), np.concatenate(best.scores).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
+                query = np.repeat(np.arange(len(sizes)) + (block << 32), sizes)
+                columns = query, np.repeat(best.ids, sizes), np.concatenate(best.found), np.concatenate(best.scores).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query", "query_id", "id", "score"])
 
-        part = rows.select("id", "vector").mapInArrow(run, "query_id bigint, id bigint, score bigint")
+        part = rows.select("id", "vector").mapInArrow(run, "query bigint, query_id bigint, id bigint, score bigint")
         out = part if out is None else out.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

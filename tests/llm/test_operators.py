@@ -222,6 +222,14 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_of_repeated_queries(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [1.0, 0.0]), *((k, [float(k), -float(k)]) for k in range(2, 9))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = Counter(tuple(r) for r in topk.top_k(frame, F.col("vec_id") < 2, 3).collect())
+    ahead = [(1, 8, 8), (2, 7, 7), (3, 6, 6)]
+    assert got == Counter([(q, *a) for q in (0, 1) for a in ahead] + [(1, 1, 0, 0), (1, 2, 0, 0), (1, 3, 2, -2)])
+
+
 def test_archives_are_read_back(spark):
     long = "é" * 80
     rows = [(3, "u", long), (1, "v", long), (2, None, None), (4, "w", "tiny"), (5, "w", "tiny"), (None, "x", long)]
