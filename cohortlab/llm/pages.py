@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TEXT = frozenset("script style noscript template title textarea select option button svg iframe object canvas head".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
+#: Elements that can stand in a head.  Any other, or text, ends a head without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose end tag may be left out: a new one ends the one before.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -61,8 +63,17 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             text.clear()
         linked = 0
 
+    def leave_head() -> None:
+        nonlocal hidden
+        depth = next((k for k, (a, _) in enumerate(around) if a == "head"), None)
+        if depth is not None:
+            del around[depth:]
+            hidden = sum(a in HIDDEN_TEXT for a, _ in around)
+
     def add(piece: str) -> None:
         nonlocal linked
+        if hidden and around[-1][0] == "head" and piece.strip():
+            leave_head()
         if piece and not hidden:
             text.append(piece)
             linked += len(piece) * bool(in_link)
@@ -73,6 +84,8 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         if not tag[2]:
             continue
         name = tag[2].lower()
+        if hidden and not tag[1] and name not in IN_HEAD:
+            leave_head()
         if name not in INLINE:
             flush()
         elif name == "br":

@@ -268,6 +268,14 @@ def test_page_blocks_and_held_out_pages():
     assert right / total > 0.97
 
 
+def test_page_head_without_end_tag():
+    texts = lambda page: [b[1] for b in pages.blocks(page)]
+    head = "<html><head><meta charset=utf-8><title>t</title><style>s</style><link href=x>\n"
+    for start in ("<body>", "<div>", "<img src=x>", "<iframe>i</iframe>", "<head>", "</head><body>"):
+        assert texts(f"{head}{start}<p>a</p><p>b") == ["a", "b"]
+    assert texts(f"{head}a <b>b</b>") == ["a b"]
+
+
 def brute_repeats(rows):
     seen, out = {}, []
     for k, text in sorted(rows):
