@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import archive, decontaminate, mixing, pages, quality, repeats, sharding, simhash, topk
+from cohortlab.llm import (
+    alignment,
+    archive,
+    decontaminate,
+    filter_audit,
+    mixing,
+    pages,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+    topk,
+)
 from cohortlab.llm.tables import read_table
 
 #: Tokens by language and kind of source; sources that are not named here are curated.
@@ -97,3 +113,30 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that come earlier."""
     found = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary divide every document, and how common its
+    links between the two are in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligner = alignment.Aligner(files[0].read_text(), files[1].read_bytes())
+    found = alignment.align_texts(read_table(spark, folder, "documents"), aligner)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed a context of 4,096."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, token_counts.piece_merges(tokenizer_file("piece_bpe_32k.model")))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

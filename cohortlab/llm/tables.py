@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +57,13 @@ def word_blocks(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
         end = cut.start() if cut else len(data)
         yield data[start:end].split()
         start = end
+
+
+def made_once(shared: Broadcast, build: Callable[..., Any]) -> Any:
+    """``build(*arguments)`` for a broadcast list [arguments].
+
+    The result is added to the list, so a Python worker makes it for its first task
+    and finds it there, with all that it remembers, for the later ones."""
+    if len(shared.value) == 1:
+        shared.value.append(build(*shared.value[0]))
+    return shared.value[1]
