@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions import qcol
 from cohortlab.sources.store import work_root
 
 
@@ -100,3 +101,45 @@ def running_totals(
         same &= inside[g].eqNullSafe(offsets[g])
     kept = [inside[c] for c in df.columns]
     return inside.join(offsets, same).select(*kept, (F.col("_off") + F.col("_local")).alias(out))
+
+
+def as_of(
+    df: DataFrame,
+    known: DataFrame,
+    key: str,
+    at: str,
+    since: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``_known``: the row of ``known`` that held for each row's ``key`` at time
+    ``at``, that is the one with the greatest ``since`` at or before it (null if none).
+
+    ``since`` must be unique within each key of ``known``.  Both tables are scanned in
+    one (key, time) order over range partitions, each row taking the last known one
+    before it, so a key with a large share of all rows is split over several tasks.
+    The last known row of every partition -- a table bounded by their number -- is
+    carried on into the partitions after it.  A null key or time finds nothing.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = F.struct(*[qcol(c) for c in known.columns])
+    row = F.struct(*[qcol(c) for c in df.columns])
+    both = known.select(qcol(key).alias("_k"), qcol(since).alias("_t"), F.lit(0).alias("_asks"), held.alias("_held")).unionByName(
+        df.select(qcol(key).alias("_k"), qcol(at).alias("_t"), F.lit(1).alias("_asks"), row.alias("_row")),
+        allowMissingColumns=True,
+    )
+    order = ["_k", "_t", "_asks"]
+    tagged = both.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumns(
+        {"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
+    )
+    # Checkpointed for the reason given in ``with_neighbours``.
+    work_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    so_far = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = tagged.withColumn("_last", F.last("_held", ignorenulls=True).over(so_far))
+    ends = tagged.groupBy("_pid").agg(F.max_by("_held", F.when(F.col("_held").isNotNull(), F.col("_pos"))).alias("_end"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("_pid", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    joined = inside.where("_asks = 1").join(F.broadcast(ends), "_pid", "left")
+    last = F.coalesce("_last", "_before")
+    return joined.select("_row.*", F.when((last[key] == F.col("_k")) & F.col("_t").isNotNull(), last).alias("_known"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortlab import academic
 from cohortlab.functions import fold_semester, term_code
+from cohortlab.operators.levels import item_levels
+from cohortlab.operators.terms import not_withdrawn
 from cohortlab.plans.ingest import current_attempts
 from cohortlab.sources import read_raw, work_root
 
@@ -105,3 +107,16 @@ def course_sequence_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     decided = F.col("n_aprovados") + F.col("n_reprovados")
     return out.withColumn("taxa_aprovacao", F.try_divide(F.col("n_aprovados").cast("double"), decided))
+
+
+def course_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course, the mean grade and the mean it would have with students of average
+    strength; the lower that is, the harder the course."""
+    graded = F.col(COURSE).isNotNull() & (F.abs("media_final") < float("inf"))
+    rows = current_attempts(spark, source_dir).where(graded & not_withdrawn("situacao", academic.WITHDRAWN_OUTCOMES))
+    rows = rows.select("mat_id", COURSE, "media_final")
+    found = rows.groupBy(COURSE).agg(
+        F.count(F.lit(1)).alias("n_tentativas"), F.count_distinct("mat_id").alias("n_alunos"), F.avg("media_final").alias("media")
+    )
+    levels = item_levels(rows, COURSE, "mat_id", "media_final").withColumnRenamed("level", "media_ajustada")
+    return found.join(F.broadcast(levels), COURSE)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab import academic
+from cohortlab.operators.sequence import as_of
 from cohortlab.operators.status import (
     STATUS_COLUMNS,
     current_status,
@@ -13,6 +14,7 @@ from cohortlab.operators.status import (
     status_at_year_starts,
     status_intervals,
 )
+from cohortlab.operators.versions import distinct_versions
 from cohortlab.plans.ingest import current_register
 from cohortlab.plans.students import student_feature_plan
 from cohortlab.sources import RAW_SCHEMAS, new_run_dir, read_raw, write_table
@@ -78,6 +80,60 @@ def status_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def status_at_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct posting of an attempt with the status its student had when it was
+    recorded, and whether the student was on leave or had left by then."""
+    postings = distinct_versions(read_raw(spark, source_dir, "course_attempts"), "attempt_id", "lancado_em")
+    intervals = status_intervals(_events(spark, source_dir)).select("mat_id", "situacao", "valido_desde", "valido_ate")
+    # Of several changes that take effect together, only the last one holds.
+    held = intervals.where("valido_ate is null or valido_desde < valido_ate").drop("valido_ate")
+    found = as_of(postings.select("attempt_id", "lancado_em", "mat_id", "situacao"), held, "mat_id", "lancado_em", "valido_desde")
+    status = F.col("_known.situacao")
+    away = F.coalesce(status.isin(academic.ON_LEAVE_STATUS, *academic.LEFT_STATUSES), F.lit(False))
+    return found.select(
+        "attempt_id", "lancado_em", "mat_id", "situacao", status.alias("situacao_aluno"),
+        F.col("_known.valido_desde").alias("valido_desde"), away.alias("afastado"),
+    )
+
+
+def time_to_leaving(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per programme and year after admission, the chance that a student has not left.
+
+    It is the product, over the months before, of the share of students still observed
+    in a month who did not leave in it.  A graduate is observed until graduation, and a
+    student who is still enrolled until the last event of the feed."""
+    events = _events(spark, source_dir)
+    last = status_intervals(events).where("atual").select("mat_id", "situacao", "valido_desde")
+    feed_end = F.lit(events.agg(F.max("vigente_desde").cast("string")).first()[0]).cast("timestamp_ntz")
+    students = current_register(spark, source_dir).select("mat_id", "cod_curso", "ano_de_admissao", "semestre_de_admissao")
+    left = F.coalesce(F.col("situacao").isin(*academic.LEFT_STATUSES), F.lit(False))
+    ended = F.when(left | (F.col("situacao") == academic.GRADUATED_STATUS), F.col("valido_desde")).otherwise(feed_end)
+    began = F.col("ano_de_admissao") * 12 + F.when(F.col("semestre_de_admissao") == 1, 1).otherwise(7)
+    observed = students.join(last, "mat_id", "left").select(
+        "cod_curso", left.alias("left"), F.greatest(F.year(ended) * 12 + F.month(ended) - began, F.lit(0)).alias("meses")
+    )
+    return stay_curve(observed, "cod_curso")
+
+
+def stay_curve(observed: DataFrame, group: str, months: str = "meses", left: str = "left") -> DataFrame:
+    """Product-limit estimate at whole years, from one row per observed student.
+
+    The windows and the grid of years run on one row per group and month."""
+    monthly = observed.groupBy(group, months).agg(F.count(F.lit(1)).alias("n"), F.count_if(left).alias("gone"))
+    by_month = Window.partitionBy(group).orderBy(F.desc(months))
+    monthly = monthly.withColumns({
+        "stay": 1 - F.col("gone") / F.sum("n").over(by_month),
+        "years": F.floor(F.max(months).over(Window.partitionBy(group)) / 12).cast("int"),
+    })
+    grid = monthly.where("years >= 1").withColumn("anos", F.explode(F.sequence(F.lit(1), F.col("years"))))
+    before = F.col(months) < 12 * F.col("anos")
+    return grid.groupBy(group, "anos").agg(
+        F.sum(F.when(before, 0).otherwise(F.col("n"))).alias("n_observados"),
+        F.sum(F.when(before, F.col("gone")).otherwise(0)).alias("n_sairam"),
+        F.product(F.when(before, F.col("stay")).otherwise(1.0)).alias("permanencia"),
+    )
+
+
 def time_to_degree(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per programme, terms attended by students whose current status is graduated."""
     status = current_status_table(spark, source_dir).where(F.col("situacao_atual") == academic.GRADUATED_STATUS)

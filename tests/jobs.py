@@ -77,6 +77,8 @@ JOBS = {
     "course_sequence_effect": courses.course_sequence_effect,
     "degree_progress_audit": audit.degree_progress_audit,
     "register_reconciliation": audit.register_reconciliation,
+    "status_at_attempt": status.status_at_attempt,
+    "time_to_leaving": status.time_to_leaving,
     "current_status_upsert": status.current_status_table,
     "attempts_stream_current": attempt_streams.attempts_stream_current,
     "attempts_stream_course_stats": attempt_streams.attempts_stream_course_stats,
