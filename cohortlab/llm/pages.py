@@ -15,6 +15,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +29,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TEXT = frozenset("script style noscript template title textarea select option button svg iframe object canvas head".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
+_RAW_END = {name: re.compile(rf"</{name}(?:\s[^>]*)?>", re.I) for name in RAW}
 #: Elements that can stand in a head.  Any other, or text, ends a head without an end tag.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose end tag may be left out: a new one ends the one before.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag or another declaration.  A quote opens a value only after "=" and if it
+#: is closed.  What a page ends in the middle of is markup to its end.  No part is tried twice.
+_TAG = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<(?:[!?]|/[^a-zA-Z])[^>]*+(?:>|\Z)""", re.S
+)
+#: So many of the nearest elements describe a block.
+NEAR = 64
 _NAMES = re.compile(r"""(?:\s|^)(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -51,32 +59,38 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     out; character references are decoded and white space is single."""
     page, out, at = page or "", [], 0
     around: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()
     text: list[str] = []
-    linked = in_link = hidden = 0
+    linked = hidden = 0
 
     def flush() -> None:
         nonlocal linked
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                out.append((tuple(n for _, names in around for n in names if n not in INLINE), joined, linked))
+                out.append((tuple(n for _, names in around[-NEAR:] for n in names if n not in INLINE), joined, linked))
             text.clear()
         linked = 0
 
-    def leave_head() -> None:
+    def leave() -> None:
         nonlocal hidden
-        depth = next((k for k, (a, _) in enumerate(around) if a == "head"), None)
-        if depth is not None:
-            del around[depth:]
-            hidden = sum(a in HIDDEN_TEXT for a, _ in around)
+        name, _ = around.pop()
+        opened[name] -= 1
+        hidden -= name in HIDDEN_TEXT
+
+    def leave_all(name: str) -> None:
+        """Ends the innermost ``name`` and everything in it, if there is one."""
+        if left := opened[name]:
+            while opened[name] == left:
+                leave()
 
     def add(piece: str) -> None:
         nonlocal linked
         if hidden and around[-1][0] == "head" and piece.strip():
-            leave_head()
+            leave_all("head")
         if piece and not hidden:
             text.append(piece)
-            linked += len(piece) * bool(in_link)
+            linked += len(piece) * bool(opened["a"])
 
     while tag := _TAG.search(page, at):
         add(page[at : tag.start()])
@@ -85,27 +99,23 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         name = tag[2].lower()
         if hidden and not tag[1] and name not in IN_HEAD:
-            leave_head()
+            leave_all("head")
         if name not in INLINE:
             flush()
         elif name == "br":
             add(" ")
         if tag[1]:
-            depth = next((k for k in range(len(around) - 1, -1, -1) if around[k][0] == name), None)
-            if depth is not None:
-                del around[depth:]
+            leave_all(name)
         elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            end = _RAW_END[name].search(page, at)
             at = end.end() if end else len(page)
-            continue
         elif name not in VOID and not tag[3].endswith("/"):
             ends = CLOSES.get(name, ())
-            while around and (around[-1][0] in ends or ends and around[-1][0] in INLINE and any(a in ends for a, _ in around)):
-                around.pop()
+            while around and (around[-1][0] in ends or around[-1][0] in INLINE and any(opened[e] for e in ends)):
+                leave()
             around.append((name, _names(name, tag[3])))
-        if name == "a" or tag[1]:
-            in_link = sum(a == "a" for a, _ in around)
-        hidden = sum(a in HIDDEN_TEXT for a, _ in around)
+            opened[name] += 1
+            hidden += name in HIDDEN_TEXT
     add(page[at:])
     flush()
     return out
