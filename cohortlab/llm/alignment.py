@@ -9,120 +9,126 @@ document that has it.  The measures then go back to the documents.
 from __future__ import annotations
 
 import hashlib
-import re
-from collections import Counter
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from cohortlab.llm.tables import made_once, stored
 
-#: A space before a word: no token of either side reaches over it from the left.
-_BREAK = re.compile(r"(?<=[^\s▁])(?= +[^\s▁])")
-_BYTE = re.compile("<0x([0-9A-F]{2})>")
-_ID_BITS = 32
-_BLOCK = 1 << 16
-
-
-def align(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> Iterator[tuple[list[int], list[int]]]:
-    """Ids of both sides in each group, from (id, number of bytes) of their tokens.
-    Both sides have the same number of bytes in all."""
-    ends = set(accumulate(size for _, size in a)) & set(accumulate(size for _, size in b))
-    sides = []
-    for tokens in (a, b):
-        at, ids, groups = 0, [], []
-        for token, size in tokens:
-            at += size
-            ids.append(token)
-            if at in ends:
-                groups.append(ids)
-                ids = []
-        sides.append(groups)
-    return zip(*sides)
-
-
-@dataclass
-class Stretch:
-    """The aligned tokens of a text or a part of one."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: dict[int, int]
-
-
-class Aligner(dict):
-    """Aligns a byte-level BPE tokenizer (a JSON file's text) with a SentencePiece model
-    (its bytes).  Words are remembered, up to ``most`` of them, as they come again."""
-
-    def __init__(self, byte_level: str, pieces: bytes, most: int = 200_000):
-        self.byte_level, self.pieces, self.most = byte_level, pieces, most
-
-    @cached_property
-    def a(self) -> tuple[Tokenizer, list[int]]:
-        """The first tokenizer and the number of bytes of each of its tokens, which are
-        written with one character for each byte."""
-        tokenizer = Tokenizer.from_str(self.byte_level)
-        tokenizer.encode_special_tokens = True
-        return tokenizer, [len(tokenizer.id_to_token(k)) for k in range(tokenizer.get_vocab_size())]
-
-    @cached_property
-    def b(self) -> tuple[SentencePieceProcessor, list[bytes]]:
-        """The second tokenizer and the bytes of each of its tokens."""
-        model = SentencePieceProcessor(model_proto=self.pieces)
-        names = [model.id_to_piece(k) for k in range(model.vocab_size())]
-        return model, [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names]
-
-    def __missing__(self, word: str) -> Stretch | None:
-        found = self.stretch(word)
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = found
-        return found
-
-    def stretch(self, text: str) -> Stretch | None:
-        """Aligns ``text``, which begins with a space; None if one side changes its bytes."""
-        (first, sizes), (second, names) = self.a, self.b
-        a, b = first.encode(text, add_special_tokens=False).ids, second.encode(text[1:])
-        data = text.encode()
-        if b"".join([names[k] for k in b]) != data or sum([sizes[k] for k in a]) != len(data):
-            return None
-        groups, links, n = [], Counter(), 0
-        for left, right in align([(k, sizes[k]) for k in a], [(k, len(names[k])) for k in b]):
-            n += 1
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            for x, times in Counter(left).items():
-                for y, more in Counter(right).items():
-                    links[x << _ID_BITS | y] += times * more
-        return Stretch(len(a), len(b), n, ";".join(groups), dict(links))
-
-    def measure(self, text: str) -> tuple[int, int, int, str, dict[int, int]] | None:
-        """(tokens of both sides, groups, digest of the groups, links by id pair)."""
-        n_a = n_b = n_groups = 0
-        links: dict[int, int] = {}
-        words = _BREAK.split(" " + text)
-        if None in map(self.__getitem__, words):
-            return None
-        digest = hashlib.sha256()
-        for k in range(0, len(words), _BLOCK):
-            digest.update((";" * (k > 0) + ";".join([self[w].groups for w in words[k : k + _BLOCK]])).encode())
-        for word, times in Counter(words).items():
-            part = self[word]
-            n_a += times * part.n_a
-            n_b += times * part.n_b
-            n_groups += times * part.n_groups
-            for pair, n in part.links.items():
-                links[pair] = links.get(pair, 0) + times * n
-        return n_a, n_b, n_groups, digest.hexdigest(), links
+#: How byte-level vocabularies of this kind split a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FIELDS = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
+
+
+def byte_letters() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte: printable ones
+    stand for themselves, the others for characters from 256 on, in order."""
+    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one run after another."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+class Aligner:
+    """Aligns a byte-level BPE vocabulary (the text of its JSON file; ids in the order of
+    the merges) with a SentencePiece model (the bytes of its file)."""
+
+    def __init__(self, byte_level: str, pieces: bytes):
+        self.byte_level, self.pieces = byte_level, pieces
+        letters, found = byte_letters(), json.loads(byte_level)
+        added = {t["content"] for t in found["added_tokens"]}
+        ranks = {bytes(letters[c] for c in name): k for name, k in found["model"]["vocab"].items() if name not in added}
+        self.a = Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        ids = range(self.b.vocab_size())
+        names = [self.b.id_to_piece(k) for k in ids]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in zip(ids, names)]
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = [len(name) for name in ranks]
+        self.b_sizes = np.array([len(name) for name in self.b_bytes])
+        self.most = max(len(self.a_sizes), len(self.b_sizes))
+        self.written = [f"{k}{mark}" for mark in ",|;" for k in range(self.most)]
+
+    def tokens(self, text: str) -> tuple[np.ndarray, list[int]]:
+        """Ids of both sides for a space and ``text``; none if one changes its bytes."""
+        if text:
+            a, b = self.a.encode_to_numpy(" " + text, disallowed_special=()), self.b.encode(text)
+            if b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
+                return a, b
+        return np.empty(0, np.int64), []
+
+    def measure(self, texts: list[str], large: int = 1 << 20) -> list[pa.Array]:
+        """``FIELDS`` of every text.  ``pairs`` are its different links, as the first id
+        times ``most`` plus the second, and ``times`` how often each occurs.
+
+        All texts are worked on together.  A group of over ``large`` links, as text
+        without common token ends has, is counted from its different ids."""
+        sides = [self.tokens(t) for t in texts]
+        n_a, n_b = (np.array([len(s[k]) for s in sides], np.int64) for k in range(2))
+        a = np.concatenate([s[0] for s in sides]).astype(np.int64)
+        b = np.fromiter((k for s in sides for k in s[1]), np.int64, n_b.sum())
+
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        at = np.zeros((2, (ends_a[-1] if len(a) else 0) + 1), bool)
+        at[0, ends_a] = at[1, ends_b] = True
+        last_a, last_b = at[1, ends_a], at[0, ends_b]  # tokens that end a group
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        groups = int(last_a.sum())
+        in_a, in_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
+        before_a, before_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
+        text_a = np.repeat(np.arange(len(texts)), n_a)
+
+        # The ids in order of the groups, first side first, each with the mark that follows it.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_b[group_a]] = a + self.most * last_a
+        order[np.arange(len(b)) + (before_a + in_a)[group_b]] = b + 2 * self.most * last_b
+        cuts = np.concatenate(([0], np.cumsum(n_a + n_b)))
+        digests = []
+        for start, end in zip(cuts, cuts[1:]):
+            listed = "".join(map(self.written.__getitem__, order[start:end].tolist()))[:-1]
+            digests.append(hashlib.sha256(listed.encode()).hexdigest() if listed else "")
+
+        partners = np.where((in_a * in_b > large)[group_a], 0, in_b[group_a])
+        linked = np.repeat(text_a * self.most + a, partners) * self.most + b[_spread(before_b[group_a], partners)]
+        linked, times = np.unique(linked, return_counts=True)
+        for g in np.flatnonzero(in_a * in_b > large):
+            x, many_x = np.unique(a[before_a[g] : before_a[g] + in_a[g]], return_counts=True)
+            y, many_y = np.unique(b[before_b[g] : before_b[g] + in_b[g]], return_counts=True)
+            more = ((text_a[before_a[g]] * self.most + x)[:, None] * self.most + y).ravel()
+            linked, where = np.unique(np.concatenate((linked, more)), return_inverse=True)
+            added = np.zeros(len(linked), np.int64)
+            np.add.at(added, where, np.concatenate((times, np.outer(many_x, many_y).ravel())))
+            times = added
+        text = linked // self.most**2
+        starts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+        per_text = [np.bincount(i, w, len(texts)).astype(np.int64) for i, w in ((text_a, last_a), (text, times))]
+        return [
+            *map(pa.array, (n_a, n_b, *per_text)), pa.array(digests, pa.string()),
+            *(pa.ListArray.from_arrays(starts, pa.array(v)) for v in (linked % self.most**2, times)),
+        ]
+
+
+def _blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in lists of about ``size`` characters."""
+    block, held = [], 0
+    for text in texts:
+        block.append(text.as_py())
+        held += len(block[-1])
+        if held >= size:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
 
 
 def align_texts(docs: DataFrame, aligner: Aligner, id_col: str = "doc_id", text_col: str = "text", broadcast_pairs: int = 1_000_000) -> DataFrame:
@@ -135,22 +141,22 @@ def align_texts(docs: DataFrame, aligner: Aligner, id_col: str = "doc_id", text_
     give back byte for byte, have no tokens: zeros and ''.  Repeated rows count each.
 
     Up to ``broadcast_pairs`` different pairs are broadcast; more are joined by a shuffle."""
-    shared = docs.sparkSession.sparkContext.broadcast([(aligner.byte_level, aligner.pieces, aligner.most)])
-    fields = "key string, n long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<long>"
+    shared = docs.sparkSession.sparkContext.broadcast([(aligner.byte_level, aligner.pieces)])
+    measured = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = made_once(shared, Aligner)
+        worker = made_once(shared, Aligner)
         for batch in batches:
-            found = [aligner.measure(t.as_py()) or (0, 0, 0, "", {}) for t in batch.column(2)]
-            numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(3)]
-            links = [pa.array([list(part(f[4])) for f in found], pa.list_(pa.int64())) for part in (dict.keys, dict.values)]
-            columns = [batch.column(0), batch.column(1), *numbers, pa.array([f[3] for f in found], pa.string()), *links]
-            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in fields.split(", ")])
+            done = 0
+            for texts in _blocks(batch.column(2)):
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *worker.measure(texts)], ["key", "n", *FIELDS])
 
     texts = docs.where(F.length(text_col) > 0).groupBy(F.col(text_col).alias("text")).agg(F.count("*").alias("n"))
-    texts = stored(texts.select(F.sha2("text", 256).alias("key"), "n", "text").mapInArrow(run, fields), "aligned_texts")
+    texts = stored(texts.select(F.sha2("text", 256).alias("key"), "n", "text").mapInArrow(run, f"key string, n long, {measured}"), "aligned_texts")
 
-    first = F.shiftright("pair", _ID_BITS)
+    first = F.floor(F.col("pair") / aligner.most)
     counts = texts.select("n", F.explode("pairs").alias("pair")).groupBy("pair").agg(F.sum("n").alias("count"))
     counts = stored(counts, "linked_ids")
     # At most one row for each id of the first vocabulary.
@@ -160,8 +166,7 @@ def align_texts(docs: DataFrame, aligner: Aligner, id_col: str = "doc_id", text_
         ranked = F.broadcast(ranked)
     links = texts.select("key", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("key", F.col("link.pairs").alias("pair"), "link.times")
     sums = links.join(ranked, "pair").groupBy("key").agg(
-        F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("times") * F.col("count")).alias("count_sum"),
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum")
     )
     measures = stored(texts.drop("n", "pairs", "times").join(sums, "key"), "text_measures")
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]

@@ -106,7 +106,7 @@ def test_alignment_equals_whole_tokenizations(spark):
             sum(n for p, n in links[t].items() if count[p] == most[p[0]]), sum(n * count[p] for p, n in links[t].items()),
             hashlib.sha256(text.encode()).hexdigest() if text else "",
         )] += 1
-    aligner = alignment.Aligner(queries.tokenizer_file("byte_bpe_50k.json").read_text(), queries.tokenizer_file("piece_bpe_32k.model").read_bytes(), most=50)
+    aligner = alignment.Aligner(queries.tokenizer_file("byte_bpe_50k.json").read_text(), queries.tokenizer_file("piece_bpe_32k.model").read_bytes())
     docs = documents(spark, rows)
     for broadcast_pairs in (0, 1_000_000):
         got = alignment.align_texts(docs, aligner, broadcast_pairs=broadcast_pairs)
@@ -114,6 +114,12 @@ def test_alignment_equals_whole_tokenizations(spark):
     assert alignment.align_texts(docs.where("false"), aligner).count() == 0
 
 
+def test_large_groups_are_counted_from_their_ids():
+    aligner = alignment.Aligner(queries.tokenizer_file("byte_bpe_50k.json").read_text(), queries.tokenizer_file("piece_bpe_32k.model").read_bytes())
+    texts = [t for _, t in DOCS[:300]] + ["the ing" * 30, ""]
+    assert [c.to_pylist() for c in aligner.measure(texts)] == [c.to_pylist() for c in aligner.measure(texts, large=3)]
+
+
 def test_audit_equals_running_every_order(spark):
     words = ["w%d" % k for k in range(400)]
     texts = [None, "", "A" * 30, " ".join(words), " ".join(words) + " $", " ".join(words[:90] * 3), "X " * 250, " ".join(words[:250]).upper(), "é&\x0b b"]
