@@ -40,6 +40,42 @@ def all_requirements(pairs: DataFrame) -> DataFrame:
     return chains
 
 
+def longest_chains(pairs: DataFrame) -> DataFrame:
+    """(course, required course, steps) with the most steps from one to the other.
+    ``pairs`` must hold no cycle.  Each pass doubles the length of the chains known."""
+    work_root(pairs.sparkSession)
+    chains, known = pairs.distinct().withColumn("steps", F.lit(1)).checkpoint(), None
+    while (found := chains.agg(F.count(F.lit(1)), F.sum("steps")).first()) != known:
+        known = found
+        onward = chains.select(F.col(COURSE).alias(REQUIRED), F.col(REQUIRED).alias("_far"), F.col("steps").alias("_more"))
+        longer = chains.join(onward, REQUIRED).select(COURSE, F.col("_far").alias(REQUIRED), F.col("steps") + F.col("_more"))
+        chains = chains.union(longer).groupBy(COURSE, REQUIRED).agg(F.max("steps").alias("steps")).checkpoint()
+    return chains
+
+
+def prerequisite_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The earliest term in which each course can be taken.
+
+    Courses that require each other can only be taken together: they count as one,
+    named by the first of their codes."""
+    pairs = read_raw(spark, source_dir, "course_prerequisites").distinct()
+    catalog = read_raw(spark, source_dir, "course_catalog").select(COURSE).distinct().withColumn("no_catalogo", F.lit(True))
+    chains = all_requirements(pairs)
+    back = chains.select(F.col(REQUIRED).alias(COURSE), F.col(COURSE).alias(REQUIRED))
+    cycles = chains.join(back, [COURSE, REQUIRED], "left_semi").groupBy(COURSE).agg(F.min(REQUIRED).alias("cycle"))
+    codes = catalog.select(COURSE).union(pairs.select(COURSE)).union(pairs.select(REQUIRED)).distinct()
+    courses = codes.join(cycles, COURSE, "left").select(
+        COURSE, F.coalesce("cycle", COURSE).alias("unit"), F.col("cycle").isNotNull().alias("em_ciclo")
+    )
+    unit = courses.select(COURSE, "unit")
+    outside = pairs.join(unit, COURSE).join(unit.toDF(REQUIRED, "needs"), REQUIRED).where("unit <> needs")
+    levels = longest_chains(outside.select(F.col("unit").alias(COURSE), F.col("needs").alias(REQUIRED)))
+    levels = levels.groupBy(F.col(COURSE).alias("unit")).agg((F.max("steps") + 1).alias("periodo_minimo"))
+    return courses.join(levels, "unit", "left").join(catalog, COURSE, "left").select(
+        COURSE, F.coalesce("periodo_minimo", F.lit(1)).alias("periodo_minimo"), "em_ciclo", F.coalesce("no_catalogo", F.lit(False)).alias("no_catalogo")
+    )
+
+
 def course_blocking_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per required course: the courses that depend on it, the students who tried and
     never passed it, and the dependent courses these students still have to pass.

@@ -77,6 +77,7 @@ JOBS = {
     "course_sequence_effect": courses.course_sequence_effect,
     "degree_progress_audit": audit.degree_progress_audit,
     "register_reconciliation": audit.register_reconciliation,
+    "prerequisite_levels": courses.prerequisite_levels,
     "status_at_attempt": status.status_at_attempt,
     "time_to_leaving": status.time_to_leaving,
     "current_status_upsert": status.current_status_table,
