@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +147,40 @@ def course_sequence_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("taxa_aprovacao", F.try_divide(F.col("n_aprovados").cast("double"), decided))
 
 
+def frequent_paths(steps: DataFrame, person: str, item: str, at: str, share: float, people: int) -> DataFrame:
+    """(path, n): every sequence of two or more items that at least ``share`` of
+    ``people`` took at strictly increasing times, and how many did.
+
+    ``steps`` has one row per person and item.  Paths grow by one item at a time: those
+    that enough people followed are extended by what the same people took later, so a
+    person is compared only with their own items, and rare paths are never extended."""
+    work_root(steps.sparkSession)
+    enough = F.col("n") / F.lit(people) >= share
+    common = steps.groupBy(item).agg(F.count(F.lit(1)).alias("n")).where(enough)
+    steps = steps.join(common.select(item), item, "left_semi").select(person, item, at).checkpoint()
+    followed = steps.select(person, F.array(item).alias("path"), F.col(at).alias("_last"))
+    found = []
+    while True:
+        longer = followed.join(steps, person).where(F.col(at) > F.col("_last")).select(
+            person, F.concat("path", F.array(item)).alias("path"), F.col(at).alias("_last")
+        )
+        paths = longer.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(enough).checkpoint()
+        found.append(paths)
+        if paths.isEmpty():
+            return reduce(DataFrame.union, found)
+        followed = longer.join(paths.select("path"), "path", "left_semi").checkpoint()
+
+
+def frequent_course_paths(spark: SparkSession, source_dir: str, share: float = 0.02) -> DataFrame:
+    """The sequences of courses that at least ``share`` of all students passed one after
+    the other, in different terms; a course counts from the first term it was passed in."""
+    work_root(spark)
+    passed = _taken(spark, source_dir).where("passed").groupBy("mat_id", COURSE).agg(F.min("periodo").alias("periodo")).checkpoint()
+    people = passed.agg(F.count_distinct("mat_id")).first()[0]
+    paths = frequent_paths(passed, "mat_id", COURSE, "periodo", share, people)
+    return paths.select(F.col("path").alias("caminho"), F.col("n").alias("n_alunos"), (F.col("n") * 100 / F.lit(people)).alias("pct"))
+
+
 def course_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per course, the mean grade and the mean it would have with students of average
     strength; the lower that is, the harder the course."""

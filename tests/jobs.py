@@ -2,6 +2,7 @@
 
 from cohortlab.plans import approx, attempts, audit, courses, ingest, quality, risk, scores, status, students, timeline
 from cohortlab.streaming import attempts as attempt_streams
+from cohortlab.streaming import bursts as burst_streams
 from cohortlab.streaming import status as status_streams
 
 JOBS = {
@@ -77,6 +78,7 @@ JOBS = {
     "course_sequence_effect": courses.course_sequence_effect,
     "degree_progress_audit": audit.degree_progress_audit,
     "register_reconciliation": audit.register_reconciliation,
+    "posting_bursts": burst_streams.posting_bursts,
     "prerequisite_levels": courses.prerequisite_levels,
     "status_at_attempt": status.status_at_attempt,
     "time_to_leaving": status.time_to_leaving,
