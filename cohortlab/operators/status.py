@@ -31,6 +31,13 @@ def current_status(events: DataFrame) -> DataFrame:
                       F.col("n_eventos").cast("long"))
 
 
+def merge_status(parts: DataFrame) -> DataFrame:
+    """One row per student from several results of ``current_status`` over different events."""
+    best = F.max_by(F.struct("situacao_atual", *EVENT_ORDER), F.struct(*EVENT_ORDER))
+    merged = parts.groupBy("mat_id").agg(best.alias("_b"), F.sum("n_eventos").alias("n_eventos"))
+    return merged.select("mat_id", "_b.situacao_atual", "_b.vigente_desde", "_b.recebido_em", "_b.event_id", "n_eventos")
+
+
 def status_intervals(events: DataFrame) -> DataFrame:
     """Per student, one validity interval per change of status.
 

@@ -11,6 +11,7 @@ from cohortlab.operators.status import (
     STATUS_COLUMNS,
     current_status,
     distinct_events,
+    merge_status,
     status_at_year_starts,
     status_intervals,
 )
@@ -18,8 +19,11 @@ from cohortlab.operators.versions import distinct_versions
 from cohortlab.plans.ingest import current_register
 from cohortlab.plans.students import student_feature_plan
 from cohortlab.sources import RAW_SCHEMAS, new_run_dir, read_raw, write_table
+from cohortlab.sources.settled import GENERATION, append_rows, has_news, newest, read_log, settle
 
 EVENTS = RAW_SCHEMAS["status_events"]
+EVENTS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENTS)
+STATUS_STATE = "mat_id bigint, situacao_atual string, vigente_desde timestamp_ntz, recebido_em timestamp_ntz, event_id bigint, n_eventos bigint"
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,17 +50,33 @@ def status_events_clean(spark: SparkSession, source_dir: str, out_dir: str | Non
     return write_table(log, f"{out_dir}/events")
 
 
+def stored_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The event that counts for each student, and how many different events there were.
+
+    Settled students are read as they are.  If events came since, those that are copies
+    of settled ones are left out, and the rest is merged in by student."""
+    now, table = newest(spark, out_dir)
+    log = read_log(spark, out_dir, "events", EVENTS_DDL)
+    if not table:
+        return current_status(distinct_events(log.drop(GENERATION)))
+    settled = spark.read.schema(STATUS_STATE).parquet(table)
+    if not has_news(spark, out_dir, "events"):
+        return settled
+    seen = log.where(F.col(GENERATION) < now).select("event_id")
+    fresh = log.where(F.col(GENERATION) == now).drop(GENERATION).join(seen, "event_id", "left_anti")
+    return merge_status(settled.unionByName(current_status(distinct_events(fresh.select(*EVENTS.names)))))
+
+
 def merge_status_batches(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
-    """Apply arrival batches of raw events and return the current status table.
+    """Merge arrival batches of raw events into the stored status table and return it.
 
-    A batch is only appended to the stored events, so its cost follows its own
-    size.  The status that counts is settled on reading, where an event counts once
-    however often it was delivered or applied, and a late one never hides a newer one.
-    """
+    An event counts once however often it was delivered or applied, and a late one never
+    hides a newer one."""
     for batch in batches:
-        batch.select(*EVENTS.names).write.mode("append").parquet(f"{out_dir}/events")
-    stored = spark.read.schema(EVENTS).parquet(f"{out_dir}/events")
-    return current_status(distinct_events(stored)).select(*STATUS_COLUMNS)
+        append_rows(batch.select(*EVENTS.names), out_dir, "events")
+    if has_news(spark, out_dir, "events"):
+        settle(stored_status(spark, out_dir), out_dir)
+    return stored_status(spark, out_dir).select(*STATUS_COLUMNS)
 
 
 def current_status_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Streaming upkeep of the current-attempts table and per-course pass counts.
 
-Every micro-batch of postings is appended to the posting log (see
+Every micro-batch of postings is appended to the posting log, and once the stream is
+drained the log is merged into the settled table by attempt (see
 ``cohortlab.plans.merge``).  A batch replayed after a failure only adds copies,
 which count once, so the tables are exact once the stream is drained, whatever
 the order or size of the batches.  No posting is dropped for lateness.
 
-Both tables are read from the log, so a correction moves its attempt from one
-count to another without anything to take back.
+The counts are taken from the settled attempts, so a correction moves its attempt from
+one count to another without anything to take back.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import academic
 from cohortlab.functions import fold_semester, term_code
-from cohortlab.plans.merge import append_postings, stored_attempts
+from cohortlab.plans.merge import append_postings, fold_postings, stored_attempts
 from cohortlab.sources import new_run_dir
 from cohortlab.streaming.sources import read_stream, table_location
 
@@ -43,6 +44,7 @@ def run_attempt_stream(spark: SparkSession, postings: DataFrame, out_dir: str, c
         .start()
     )
     query.awaitTermination()
+    fold_postings(spark, out_dir)
     return stored_attempts(spark, out_dir)
 
 

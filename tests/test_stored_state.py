@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.cleaning import parse_timestamp
 from cohortlab.operators.sequence import running_totals
 from cohortlab.operators.status import current_status, distinct_events, status_at_year_starts, status_intervals
-from cohortlab.plans.merge import merge_attempt_batches
+from cohortlab.plans.merge import append_postings, fold_postings, merge_attempt_batches, stored_attempts
 from cohortlab.plans.status import clean_event_log, merge_status_batches
 from cohortlab.sources import read_raw, write_table
 from cohortlab.streaming.status import run_daily_counts
@@ -89,3 +90,33 @@ def test_empty_tables_are_written_and_read(spark):
     feed = tempfile.mkdtemp(prefix="cohortlab-tests-")
     stream = spark.readStream.schema(EVENT).parquet(feed)
     assert run_daily_counts(spark, stream, folder()).count() == 0
+
+
+def test_settled_attempts_are_read_without_their_postings(spark):
+    raw, out = read_raw(spark, data_dir("odd"), "course_attempts"), folder()
+    merge_attempt_batches(spark, [raw], out)
+    files = stored_attempts(spark, out).inputFiles()
+    assert files and not any("/postings/" in f for f in files)
+
+
+def test_a_fold_that_stops_half_way_loses_nothing(spark):
+    raw, out = read_raw(spark, data_dir("odd"), "course_attempts"), folder()
+    merge_attempt_batches(spark, [raw.where("attempt_id % 3 = 0")], out)
+    append_postings(raw, out)
+    # Stands for a fold that ended before its table was complete.
+    raw.limit(3).write.parquet(f"{out}/settled/000000002-broken")
+    os.remove(f"{out}/settled/000000002-broken/_SUCCESS")
+    whole = merge_attempt_batches(spark, [raw], folder())
+    for _ in range(2):
+        found = stored_attempts(spark, out)
+        assert found.count() == whole.count() and found.exceptAll(whole).count() == 0
+        fold_postings(spark, out)
+
+
+def test_status_of_one_student_over_folds(spark):
+    """A late event, a replayed one and a newer one, each in a merge of its own."""
+    day, out = lambda n: dt.datetime(2020, 1, n), folder()
+    steps = [((1, 1, "ATIVO", day(5)), "ATIVO", 1), ((2, 1, "TRANCADO", day(2)), "ATIVO", 2), ((1, 1, "ATIVO", day(5)), "ATIVO", 2), ((3, 1, "FORMADO", day(9)), "FORMADO", 3)]
+    for row, status, n in steps:
+        got = merge_status_batches(spark, [events(spark, [row])], out).collect()
+        assert [(r.situacao_atual, r.n_eventos) for r in got] == [(status, n)]
