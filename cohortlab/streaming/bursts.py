@@ -9,6 +9,8 @@ replayed after a failure only adds copies, which count once.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from cohortlab.streaming.sources import read_stream, table_location
 
 LOG = "attempt_id bigint, lancado_em timestamp_ntz, cod_departamento string, mat_id bigint, atrasada boolean"
 REACHED = "lote bigint, ate timestamp_ntz"
-GAP = F.expr("interval 24 hours")
+GAP = timedelta(hours=24)
 
 
 def append_batch(batch: DataFrame, number: int, out_dir: str) -> None:
