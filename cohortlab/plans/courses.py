@@ -11,7 +11,8 @@ from cohortlab import academic
 from cohortlab.functions import fold_semester, term_code
 from cohortlab.operators.levels import item_levels
 from cohortlab.operators.terms import not_withdrawn
-from cohortlab.plans.ingest import current_attempts
+from cohortlab.plans.ingest import current_attempts, current_register
+from cohortlab.plans.status import current_status_table
 from cohortlab.sources import read_raw, work_root
 
 COURSE, REQUIRED = "cod_disciplina", "cod_requisito"
@@ -108,6 +109,37 @@ def course_blocking_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def next_term_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course on offer, the active students who may take it next term, those of them
+    who tried it before, and those who lack one requirement.
+
+    Students meet only courses that they tried or passed a requirement of.  All others
+    are counted as the active students who remain."""
+    current = current_status_table(spark, source_dir).where(F.col("situacao_atual") == academic.ACTIVE_STATUS).select("mat_id")
+    active = current_register(spark, source_dir).select("mat_id").join(current, "mat_id", "left_semi")
+    tried = _taken(spark, source_dir).groupBy("mat_id", COURSE).agg(F.max("passed").alias("passed")).join(active, "mat_id", "left_semi")
+    n_active = active.count()
+    pairs = read_raw(spark, source_dir, "course_prerequisites").distinct()
+    needs = pairs.groupBy(COURSE).agg(F.count(F.lit(1)).alias("needs"))
+
+    met = tried.where("passed").select("mat_id", F.col(COURSE).alias(REQUIRED)).join(pairs, REQUIRED)
+    met = met.groupBy("mat_id", COURSE).agg(F.count(F.lit(1)).alias("met")).join(needs, COURSE).join(tried, ["mat_id", COURSE], "left")
+    ready, again = F.col("met") == F.col("needs"), F.col("passed").isNotNull()
+    started = met.where("passed is null or not passed").groupBy(COURSE).agg(
+        F.count_if(ready).alias("ready"), F.count_if(ready & again).alias("ready_again"),
+        F.count_if(F.col("met") == F.col("needs") - 1).alias("near"),
+    )
+    open_to = tried.groupBy(COURSE).agg(F.count_if("passed").alias("done"), F.count_if(~F.col("passed")).alias("again"))
+    offered = read_raw(spark, source_dir, "course_catalog").where("ativa").select(COURSE)
+    out = offered.join(needs, COURSE, "left").join(started, COURSE, "left").join(open_to, COURSE, "left").na.fill(0)
+    free, left = F.col("needs") == 0, F.lit(n_active) - F.col("done")
+    return out.select(
+        COURSE, F.when(free, left).otherwise(F.col("ready")).alias("n_aptos"),
+        F.when(free, F.col("again")).otherwise(F.col("ready_again")).alias("n_repetentes"),
+        F.when(free, 0).when(F.col("needs") == 1, left - F.col("ready")).otherwise(F.col("near")).alias("n_falta_um"),
+    )
+
+
 def course_pair_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every two courses taken in the same term, how often students failed one or
     both, and how much more often both than by chance (``associacao``).

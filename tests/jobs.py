@@ -79,6 +79,7 @@ JOBS = {
     "degree_progress_audit": audit.degree_progress_audit,
     "register_reconciliation": audit.register_reconciliation,
     "posting_bursts": burst_streams.posting_bursts,
+    "next_term_demand": courses.next_term_demand,
     "prerequisite_levels": courses.prerequisite_levels,
     "status_at_attempt": status.status_at_attempt,
     "time_to_leaving": status.time_to_leaving,
