@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import free_name, text_key
+from cohortlab.llm.tables import free_name, stored, text_key
 
 
 def plain(text: str | None) -> str:
@@ -139,5 +139,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     ids: these may be null or repeated."""
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, text_key(id_col, text_col))
-    found = find_items(keyed, items, key, text_col, **options).select(F.col("id").alias(key)).distinct()
+    # Written first, so that few finds are broadcast and the texts stay where they are.
+    found = stored(find_items(keyed, items, key, text_col, **options).select(F.col("id").alias(key)).distinct(), "leaks")
     return keyed.join(found, key, "left_anti").select(*docs.columns)

@@ -127,6 +127,11 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, F.when(F.col(id_col).isNotNull(), text_key(id_col, text_col)))
     found = near_duplicates(keyed, key, text_col, shingle, distance)
-    kept = found.where("id = component").select(F.col("id").alias(key)).distinct()
-    once = keyed.join(kept, key).dropDuplicates([key]).select(*docs.columns)
+    many = free_name(docs, "many")
+    kept = stored(found.where("id = component").groupBy(F.col("id").alias(key)).agg(F.count("*").alias(many)), "kept_rows")
+    # Rows that come more than once are few as a rule: written apart, they can be broadcast,
+    # and the other texts are moved once at most.
+    again = stored(kept.where(F.col(many) > 1).select(key), "kept_repeated_rows")
+    once = keyed.join(kept.where(F.col(many) == 1), key, "left_semi").select(*docs.columns)
+    once = once.unionByName(keyed.join(again, key, "left_semi").dropDuplicates([key]).select(*docs.columns))
     return once.unionByName(docs.where(docs[id_col].isNull()))
