@@ -34,6 +34,8 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     """The store and inner path of a URI or local path."""
     if path.startswith("file:"):
         path = "/" + path[5:].lstrip("/")
+    if path.startswith(("s3a:", "s3n:")):  # Spark's names for the same store
+        path = "s3" + path[3:]
     return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
 
 

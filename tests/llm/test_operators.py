@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -206,7 +207,22 @@ def test_chat_log_is_folded_and_read_back(spark):
     assert summed.loss_sha256 == hashlib.sha256(answer.encode()).hexdigest()
 
 
-def test_top_k_equals_brute_force(spark):
+def test_levels_are_cut_into_groups_of_bounded_size():
+    counts = {9: 3, 7: 40, 6: 2, 3: 5, 0: 9}
+    plan = topk.cut(counts, 10, 10)
+    assert [p["level"] for p in plan] == list(range(10, -2, -1))
+    held = Counter()
+    for p in plan:
+        for part in range(p["parts"]):
+            held[p["first"] + part] += counts.get(p["level"], 0) / p["parts"]
+    assert max(held.values()) <= 15 and sum(held.values()) == sum(counts.values())
+    assert topk.cut({}, -1, 10) == [{"level": -1, "first": 0, "parts": 1}]
+
+
+@pytest.mark.parametrize("size", [topk.BUCKET, 30])
+def test_top_k_equals_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(topk, "BUCKET", size)
+    monkeypatch.setattr(topk, "BLOCK", size)
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 1, (400, 6)) * rng.exponential(1, (400, 1))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(400, None), (401, [1.0, None]), (402, [float("nan")]), (403, []), (404, [0.0] * 6), (None, [1.0])]
@@ -222,6 +238,11 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_of_an_empty_table(spark):
+    frame = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert topk.top_k(frame, F.col("vec_id") >= 0).count() == 0
+
+
 def test_top_k_of_repeated_queries(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [1.0, 0.0]), *((k, [float(k), -float(k)]) for k in range(2, 9))]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
