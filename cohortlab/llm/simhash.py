@@ -93,7 +93,9 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
     # A chain that holds still does when it starts earlier, after the next difference
     # before it; only those starts count, so a pair is found ``distance`` times at most.
     fits &= differ.bitwiseAND(F.lit((1 << WIDTH) - 1)) != 0
-    return a.join(b, ["at", "bits"]).where(fits).select("u", "v").distinct()
+    # Each fingerprint has 32 keys, which the size of the input does not show: without the
+    # hint, tables just below the broadcast limit would be gathered many times that large.
+    return a.join(b.hint("merge"), ["at", "bits"]).where(fits).select("u", "v").distinct()
 
 
 def near_duplicates(

@@ -63,6 +63,13 @@ def test_links_equal_all_pairs(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_link_keys_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    simhash.links(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(201, 200)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect())
