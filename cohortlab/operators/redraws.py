@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TIMES = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int32)
+_SHARES = [math.exp(-1) / math.factorial(k) for k in range(9)]
+_TIMES = np.searchsorted(np.cumsum(_SHARES), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int32)
 
 
 def times_taken(people: np.ndarray, redraws: int) -> np.ndarray:
@@ -49,11 +50,18 @@ def redrawn_sums(df: DataFrame, item: str, person: str, values: Sequence[str], r
         for batch in batches:
             for start in range(0, len(batch), 5000):
                 part = batch.slice(start, 5000).to_pandas()
-                part = part.sort_values(item, kind="stable")
                 people, place = np.unique(part[person].to_numpy(), return_inverse=True)
-                taken = times_taken(people, redraws)[place]
-                names, first = np.unique(part[item].to_numpy().astype(str), return_index=True)
-                found = [np.add.reduceat(taken * part[v].to_numpy()[:, None], first, axis=0) for v in values]
+                names, at = np.unique(part[item].to_numpy().astype(str), return_inverse=True)
+                # One product of (item, person) by (person, redraw) adds up all redraws, in the
+                # smallest number type that holds every sum exactly.
+                most = max(float(part[v].abs().sum()) for v in values) * (len(_SHARES) + 1)
+                kind = np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else np.int64
+                taken = times_taken(people, redraws).astype(kind)
+                found = []
+                for v in values:
+                    held_by = np.zeros((len(names), len(people)), kind)
+                    np.add.at(held_by, (at, place), part[v].to_numpy().astype(kind))
+                    found.append((held_by @ taken).astype(np.int64))
                 for k, name in enumerate(names):
                     sums[name] = sums.get(name, 0) + np.array([f[k] for f in found])
                 if len(sums) > held:

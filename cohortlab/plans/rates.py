@@ -14,7 +14,7 @@ from cohortlab.operators.breaks import best_cuts
 from cohortlab.operators.redraws import redrawn_sums
 from cohortlab.plans.attempts import course_pass_rates
 from cohortlab.plans.ingest import current_attempts, current_register
-from cohortlab.sources import new_run_dir
+from cohortlab.sources import new_run_dir, work_root
 
 COURSE = "cod_disciplina"
 CUBE = ["cod_curso", "cod_departamento", COURSE, "periodo"]
@@ -37,21 +37,25 @@ def pass_rate_intervals(spark: SparkSession, source_dir: str, redraws: int = 100
     limits 95 % of random redraws of the students put this difference."""
     rows = current_attempts(spark, source_dir).where(F.col(COURSE).isNotNull() & (_passed() | _failed()))
     cells = rows.groupBy("mat_id", COURSE).agg(F.count(F.lit(1)).alias("n"), F.count_if(_passed()).alias("passed"))
+    cells = cells.withColumn("students", F.lit(1))
     # The rows of a student stand together, so each task draws for a student once.
     cells = cells.repartition("mat_id").sortWithinPartitions("mat_id")
-    sums = redrawn_sums(cells, COURSE, "mat_id", ["n", "passed"], redraws).where("n > 0")
+    sums = redrawn_sums(cells, COURSE, "mat_id", ["n", "passed", "students"], redraws).where("n > 0")
+    # Read twice below, and no larger than courses times redraws.
+    work_root(spark)
+    sums = sums.checkpoint()
     overall = sums.groupBy("redraw").agg((F.sum("passed") / F.sum("n")).alias("_all"))
     apart = sums.join(F.broadcast(overall), "redraw").withColumn("_d", F.col("passed") / F.col("n") - F.col("_all"))
     real = F.col("redraw") == 0
     found = apart.groupBy(COURSE).agg(
         F.max(F.when(real, F.col("n"))).alias("n_tentativas"),
+        F.max(F.when(real, F.col("students"))).alias("n_alunos"),
         F.max(F.when(real, F.col("passed") / F.col("n"))).alias("taxa"),
         F.max(F.when(real, F.col("_d"))).alias("diferenca"),
         F.percentile(F.when(~real, F.col("_d")), F.array(F.lit(0.025), F.lit(0.975))).alias("_limits"),
     )
-    students = cells.groupBy(COURSE).agg(F.count(F.lit(1)).alias("n_alunos"))
     low, high = F.col("_limits")[0], F.col("_limits")[1]
-    return found.join(students, COURSE).select(
+    return found.select(
         COURSE, "n_tentativas", "n_alunos", "taxa", "diferenca", low.alias("limite_inferior"), high.alias("limite_superior"),
         F.when(F.col("n_alunos") >= least_students, (low > 0) | (high < 0)).alias("alem_do_acaso"),
     )

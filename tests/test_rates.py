@@ -66,6 +66,18 @@ def test_redraws(spark):
     assert redrawn_sums(frame.where("false"), "item", "person", ["n"]).count() == 0
 
 
+def test_students_are_redrawn_once(spark, capsys):
+    rates.pass_rate_intervals(spark, data_dir("sf0.001"), redraws=5).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
+def test_redraws_of_huge_values_are_exact(spark):
+    for x in (1 << 20, (1 << 45) + 1, (1 << 58) + 1):
+        got = redrawn_sums(spark.createDataFrame([("a", 7, x)], "item string, person long, x long"), "item", "person", ["x"], redraws=4)
+        taken = times_taken(np.array([7]), 4)[0]
+        assert {r.redraw: r.x for r in got.collect()} == {k: int(t) * x for k, t in enumerate(taken)}
+
+
 def test_limits_hold_what_they_say(spark):
     """At most 5 % of independent redraws lie beyond either limit, and at least 1 % at or beyond it."""
     source = data_dir("odd")
