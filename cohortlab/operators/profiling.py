@@ -40,8 +40,14 @@ def duplicate_report(df: DataFrame, table: str | None = None, measure: str = "su
     ``linhas`` is the number of duplicated rows.  ``measure='count'`` counts
     non-null values instead of summing them.  Copies are combined map-side by
     the grouping, so a row repeated many times costs one partial row per task.
+
+    Rows are first counted by a hash, so that only those whose hash comes again are
+    grouped whole, and tasks do not hold all the others.
     """
-    groups = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    flat = [qcol(f.name) for f in df.schema.fields if isinstance(f.dataType, T.AtomicType) and "collate" not in f.dataType.simpleString()]
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(0), *flat))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    groups = hashed.join(again, "_hash", "left_semi").groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     dups = groups.where(F.col("_copies") > 1)
     names = [f.name for f in df.schema.fields if _summable(f.dataType)]
     aggs = []

@@ -42,6 +42,14 @@ def test_duplicate_report_matches_brute_force(spark, table):
         assert math.isclose(got[c], want[c], rel_tol=1e-9)
 
 
+def test_only_rows_that_may_repeat_are_grouped_whole(spark, capsys):
+    frame = spark.createDataFrame([(1, 0.0, "a"), (1, -0.0, "a"), (2, None, "b"), (2, None, "b"), (3, 1.0, "c")], "n long, x double, s string")
+    found = duplicate_report(frame)
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("n", 6.0, 4)]
+
+
 def test_duplicate_report_small(spark):
     df = spark.createDataFrame([(5, 0), (5, 0), (7, 1)], "a int, b int")
     assert [(r.colunas, r.n_duplicados, r.linhas) for r in duplicate_report(df).collect()] == [("a", 10.0, 2)]
