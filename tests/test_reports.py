@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.profiling import duplicate_report, null_report, quality_scorecard
 from cohortlab.plans import approx, quality
 from cohortlab.plans.ingest import current_attempts
+from cohortlab.plans.students import attended_terms
 from cohortlab.sources import read_raw
 from tests.conftest import data_dir
 
@@ -91,6 +92,14 @@ def test_normalize_column_names_lists_every_column(spark):
     assert all(r.coluna_nova == r.coluna_original.replace(".", "_").lower() for r in out)
 
 
+def test_terms_and_attempts_are_counted_without_copying_rows(spark, capsys):
+    rows = [(1, 10, 2015, 1), (1, 10, 2015, 2), (1, 11, 2015, 2), (2, 12, 2016, 1), (2, 13, None, 1), (None, 14, 2016, 1)]
+    found = attended_terms(spark.createDataFrame(rows, "mat_id long, attempt_id long, ano int, semestre int"))
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 2015.1, 2015.2, 2), (2, 1, 2016.1, 2016.1, 1)]
+
+
 def test_approx_distinct_within_bounds(spark):
     d = data_dir("odd")
     est = {r.cod_disciplina: r for r in approx.approx_distinct_students_per_course(spark, d).collect()}
