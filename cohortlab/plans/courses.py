@@ -84,24 +84,23 @@ def course_blocking_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     never passed it, and the dependent courses these students still have to pass.
 
     Students and dependent courses are not paired.  The courses a student has passed
-    although a requirement is open are subtracted from all that depend on it."""
+    although a requirement is open are subtracted from all that depend on it.  A
+    student's lists of courses are bounded by the courses on offer."""
     pairs = read_raw(spark, source_dir, "course_prerequisites").distinct()
     other = F.col(COURSE) != F.col(REQUIRED)
     chains = all_requirements(pairs).where(other)
     direct = pairs.groupBy(REQUIRED).agg(F.count_if(other).alias("n_diretas"))
     dependent = chains.groupBy(REQUIRED).agg(F.count(F.lit(1)).alias("n_dependentes"))
 
-    links = chains.select(COURSE, REQUIRED, F.lit(False).alias("own")).union(
-        direct.select(F.col(REQUIRED).alias(COURSE), REQUIRED, F.lit(True))
-    )
-    courses = _taken(spark, source_dir).groupBy("mat_id", COURSE).agg(F.max("passed").alias("passed"))
-    # What counts is a requirement not passed, and a dependent course passed.
-    students = courses.join(links, COURSE).where("own != passed").groupBy("mat_id", REQUIRED).agg(
-        F.max("own").alias("pending"), F.count_if(~F.col("own")).alias("done")
-    )
-    pending = students.where("pending").groupBy(REQUIRED).agg(
-        F.count(F.lit(1)).alias("n_alunos_pendentes"), F.sum("done").alias("done")
+    students = _taken(spark, source_dir).groupBy("mat_id").agg(
+        F.collect_set(F.when(F.col("passed"), F.col(COURSE))).alias("passed"), F.collect_set(COURSE).alias("tried")
     )
+    after = direct.select(REQUIRED).join(chains.groupBy(REQUIRED).agg(F.collect_list(COURSE).alias("after")), REQUIRED, "left")
+    still = students.select("passed", F.explode(F.array_except("tried", "passed")).alias(REQUIRED))
+    # One row per required course: sent to the students, whose lists then stay where they are.
+    still = still.join(F.broadcast(after), REQUIRED)
+    done = F.when(F.col("after").isNotNull(), F.size(F.array_intersect("passed", "after"))).otherwise(0)
+    pending = still.groupBy(REQUIRED).agg(F.count(F.lit(1)).alias("n_alunos_pendentes"), F.sum(done).alias("done"))
     out = direct.join(dependent, REQUIRED, "left").join(pending, REQUIRED, "left").na.fill(0)
     return out.select(
         REQUIRED, "n_diretas", "n_dependentes", "n_alunos_pendentes",

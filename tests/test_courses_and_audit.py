@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from cohortlab.plans.audit import corrections
-from cohortlab.plans.courses import all_requirements
+from cohortlab.plans.courses import all_requirements, course_blocking_impact
+from tests.conftest import data_dir
 
 
 def test_requirements_follow_long_chains_and_cycles(spark):
@@ -31,3 +33,9 @@ def test_corrections_of_one_attempt(spark):
         (1, 2, "nenhuma"), (2, 3, "perdeu_aprovacao"), (3, 4, "outra"), (4, 5, "aprovou"),
     ]
     assert found[2].situacao_depois is None and found[2].media_depois is None
+
+
+def test_blocked_students_are_grouped_once(spark, capsys):
+    course_blocking_impact(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "array_intersect" in plan and not re.search(r"hashpartitioning\(mat_id#\d+L?, cod_", plan)
