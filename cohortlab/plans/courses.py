@@ -121,8 +121,13 @@ def next_term_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = read_raw(spark, source_dir, "course_prerequisites").distinct()
     needs = pairs.groupBy(COURSE).agg(F.count(F.lit(1)).alias("needs"))
 
-    met = tried.where("passed").select("mat_id", F.col(COURSE).alias(REQUIRED)).join(pairs, REQUIRED)
-    met = met.groupBy("mat_id", COURSE).agg(F.count(F.lit(1)).alias("met")).join(needs, COURSE).join(tried, ["mat_id", COURSE], "left")
+    # A student's own tries at a course come with the requirements met, so both are grouped once.
+    links = pairs.select(F.col(REQUIRED).alias(COURSE), F.col(COURSE).alias("next"), F.lit(False).alias("own")).union(
+        needs.select(COURSE, COURSE, F.lit(True))
+    )
+    met = tried.join(links, COURSE).where("own or passed").groupBy("mat_id", F.col("next").alias(COURSE)).agg(
+        F.count_if(~F.col("own")).alias("met"), F.max(F.when(F.col("own"), F.col("passed"))).alias("passed")
+    ).where("met > 0").join(needs, COURSE)
     ready, again = F.col("met") == F.col("needs"), F.col("passed").isNotNull()
     started = met.where("passed is null or not passed").groupBy(COURSE).agg(
         F.count_if(ready).alias("ready"), F.count_if(ready & again).alias("ready_again"),

@@ -6,7 +6,7 @@ import re
 from datetime import datetime
 
 from cohortlab.plans.audit import corrections
-from cohortlab.plans.courses import all_requirements, course_blocking_impact
+from cohortlab.plans.courses import all_requirements, course_blocking_impact, next_term_demand
 from tests.conftest import data_dir
 
 
@@ -39,3 +39,8 @@ def test_blocked_students_are_grouped_once(spark, capsys):
     course_blocking_impact(spark, data_dir("sf0.001")).explain()
     plan = capsys.readouterr().out
     assert "array_intersect" in plan and not re.search(r"hashpartitioning\(mat_id#\d+L?, cod_", plan)
+
+
+def test_demand_joins_no_students_with_themselves(spark, capsys):
+    next_term_demand(spark, data_dir("sf0.001")).explain()
+    assert not re.search(r"Join \[mat_id#\d+L?, cod_", capsys.readouterr().out)
