@@ -24,6 +24,12 @@ def _with_least(links: DataFrame) -> DataFrame:
     return links.withColumn("k", F.bitwise_not("u")).join(least, "k").drop("k")
 
 
+def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Links (u, v) from every pair of columns.  A union would read, and join, ``rows``
+    once for each pair."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in pairs))))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` has long columns u and v.  Returns (node, root) for every node
     that has a link; root is the smallest node reachable from it."""
@@ -35,9 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        both = pairs.union(pairs.select("v", "u"))
-        upper = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        lower = _with_least(upper)
-        inner = lower.where("v <> least").select("v", "least")
-        pairs = lower.select("u", "least").union(inner).toDF("u", "v").distinct()
+        upper = _with_least(_each(pairs, ("u", "v"), ("v", "u"))).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        pairs = _each(_with_least(upper.distinct()), ("u", "least"), ("v", "least")).where("u <> v").distinct()
     return pairs.toDF("node", "root").union(pairs.select("v", "v").distinct())

@@ -8,6 +8,7 @@ stochastic gradient descent on labelled documents.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,6 +64,18 @@ def subwords(text: str | None) -> Iterator[np.ndarray]:
             yield _rows(gram[whole] + np.uint32(n))
 
 
+def pack(text: str | None) -> bytes:
+    """The different embedding rows of a text and their counts, for ``unpack``.  The steps
+    from row to row are small numbers, so this takes a fraction of the arrays' memory."""
+    rows, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *subwords(text)]), return_counts=True)
+    return zlib.compress(np.stack([np.diff(rows, prepend=0), counts]).astype("<u4").tobytes(), 1)
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(zlib.decompress(packed), "<u4").reshape(2, -1)
+    return np.cumsum(steps, dtype=np.uint32), counts.astype(np.float32)
+
+
 @dataclass
 class QualityModel:
     """``weight`` and ``bias`` give, for each embedding row, what it adds to the
@@ -120,17 +133,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, counts = [], []
-            for text in batch.column(1):
-                found = np.unique(np.concatenate([np.empty(0, np.uint32), *subwords(text.as_py())]), return_counts=True)
-                rows.append(found[0].astype(np.uint32).tobytes())
-                counts.append(found[1].astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), pa.array(counts, pa.binary())], ["label", "rows", "counts"])
+            packed = pa.array((pack(text.as_py()) for text in batch.column(1)), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["label", "packed"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = texts.join(F.broadcast(some), "id").select("label", "text")
-    found = chosen.mapInArrow(run, "label int, rows binary, counts binary").collect()
-    examples = [(r.label, np.frombuffer(r.rows, np.uint32), np.frombuffer(r.counts, np.float32)) for r in found]
+    examples = [(r.label, *unpack(r.packed)) for r in chosen.mapInArrow(run, "label int, packed binary").collect()]
     examples.sort(key=lambda x: (x[0], len(x[1]), x[1][:8].tobytes(), x[2][:8].tobytes()))
     return train(examples)
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlab.llm import archive, chat, decontaminate, mixing, pages, quality, repeats, sharding, simhash, topk
+from cohortlab.llm import archive, chat, components, decontaminate, mixing, pages, quality, repeats, sharding, simhash, topk
 from cohortlab.llm.components import connected_components
 
 RNG = random.Random(5)
@@ -77,6 +77,19 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
 
 
+def test_a_pass_over_links_does_not_repeat_its_joins(spark, monkeypatch):
+    plans, write = [], components.stored
+
+    def stored(df, job):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, job)
+
+    monkeypatch.setattr(components, "stored", stored)
+    connected_components(spark.createDataFrame([(k, k + 1) for k in range(5)], "u long, v long"))
+    # Two joins; the second one's two sides both read the first, through one exchange.
+    assert max(plan.count("Join Inner") for plan in plans) == 3
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, odd_rows())
     # Document 8 is left out: letters beyond a-z keep their case, so it may or may not be near.
@@ -93,6 +106,15 @@ def test_near_duplicates_with_shared_ids(spark):
     assert Counter((r.doc_id, r.text) for r in simhash.keep_one(docs).collect()) == Counter([(5, one), (5, other), (3, third), (None, third)])
 
 
+def test_training_texts_are_packed_small():
+    text = " ".join(f"word{k * k % 997}" for k in range(2000))
+    rows, counts = quality.unpack(quality.pack(text))
+    found = Counter(np.concatenate([*quality.subwords(text)]).tolist())
+    assert dict(zip(rows.tolist(), counts.tolist())) == found and len(rows) == len(found)
+    assert len(quality.pack(text)) < (rows.nbytes + counts.nbytes) / 2
+    assert all(len(part) == 0 for part in quality.unpack(quality.pack(None)))
+
+
 def test_quality_on_held_out_texts(spark):
     junk = lambda: " ".join([RNG.choice(WORDS)] * 30) if RNG.random() < 0.5 else " ".join(w + "$$$" for w in prose(30).split())
     rows = [(k, junk() if k % 3 == 0 else prose(40)) for k in range(600)]
