@@ -26,7 +26,17 @@ from cohortlab.operators.features import (
     pass_margin,
     resit_flag,
 )
-from cohortlab.operators.terms import RunningScore, term_features, term_mean, term_outcome_counts
+from cohortlab.operators.terms import (
+    DEPARTMENT_COUNTS,
+    KIND_COUNTS,
+    OUTCOME_COUNTS,
+    RunningScore,
+    TermMean,
+    term_features,
+    term_mean,
+    term_outcome_counts,
+    term_table,
+)
 from cohortlab.operators.timeline import term_gaps, term_ordinal, with_term_columns
 
 # Running score: (active, term scores, expected running scores).
@@ -152,6 +162,20 @@ def test_term_outcome_counts_cases(spark):
     assert out.count() == df.count()
 
 
+def test_term_counts_are_shuffled_in_few_columns(spark, capsys):
+    schema = "mat_id long, p int, cod_disciplina string, situacao string, situacao_agrupada string, cod_departamento string, carater string, media_final double"
+    (dept, dept_out), (other, other_out) = list(DEPARTMENT_COUNTS.columns.items())[:2]
+    rows = [(1, 1, "C", None, None, dept, None, 5.0)] * 3 + [(1, 1, "C", None, None, other, None, 7.0)] * 2 + [(1, 1, None, None, None, other, None, None)]
+    counts = (OUTCOME_COUNTS, DEPARTMENT_COUNTS, KIND_COUNTS)
+    table, _ = term_table(spark.createDataFrame(rows, schema), "mat_id", "p", counts, TermMean(), RunningScore())
+    got = table.first()
+    assert (got[dept_out], got[other_out]) == (3, 2)
+    assert all(got[c] is None for c in [*OUTCOME_COUNTS.columns.values(), *KIND_COUNTS.columns.values()])
+    table.explain()
+    partial = next(x for x in capsys.readouterr().out.splitlines() if "functions=[partial_" in x)
+    assert partial.count("partial_") <= 8
+
+
 def test_completion_pct_cases(spark):
     rows = [(1, 1800.0, 3600.0), (2, 4500.0, 3600.0), (3, None, 3600.0), (4, 10.0, None), (5, 0.0, 0.0),
             (6, 10.0, 0.0), (7, float("nan"), 3600.0)]
