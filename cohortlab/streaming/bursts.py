Posting bursts: tell bursts apart by department and day

Symptom: posting_bursts read every batch and the stored log twice, and sorted all postings over ranges twice to find where bursts begin.
Evidence: over 5.9 million postings it read 23.5 million rows, wrote 739 MB and read 1,056 MB of shuffle, and used 1,155 JVM CPU seconds a GB; the slowest stages were the two range sorts, each computed once more for its sample.
Fix: postings of one day are always in one burst, so the range scans now run over one row per department and day, and the postings are joined to those days once. How far a batch reached is found while it is written.
Effect: at 1 GB of input CPU 1904 -> 867 s, shuffle 7.49 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.03 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 604 -> 707 MB; at 6 GB of input CPU 10310 -> 3160 s, shuffle 43.61 -> 14.01 GB, spill 2.55 -> 0.00 GB, read 18.54 -> 12.19 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 1925 -> 868 s, shuffle 7.36 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.11 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 638 -> 606 MB.

@@ -11,17 +11,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.sequence import as_of, with_neighbours
 from cohortlab.operators.versions import distinct_versions
-from cohortlab.sources import new_run_dir
+from cohortlab.sources import new_run_dir, write_table
 from cohortlab.streaming.sources import read_stream, table_location
 
 LOG = "attempt_id bigint, lancado_em timestamp_ntz, cod_departamento string, mat_id bigint, atrasada boolean"
 REACHED = "lote bigint, ate timestamp_ntz"
-GAP = timedelta(hours=24)
+GAP = timedelta(hours=24)  # no shorter than a day: postings of one day are in one burst
 
 
 def append_batch(batch: DataFrame, number: int, out_dir: str) -> None:
@@ -32,33 +32,55 @@ def append_batch(batch: DataFrame, number: int, out_dir: str) -> None:
     reached = F.lit(before.agg(F.max("ate").cast("string")).first()[0]).cast("timestamp_ntz")
     late = F.coalesce(F.col("lancado_em") + GAP < reached, F.lit(False))
     rows = batch.select("attempt_id", "lancado_em", "cod_departamento", "mat_id", late.alias("atrasada"))
+    end = Observation()  # found while the rows are written, so the batch is read once
+    rows = rows.observe(end, F.max("lancado_em").cast("string").alias("ate"))
     rows.write.mode("append").partitionBy("atrasada").parquet(f"{out_dir}/postings")
-    ends = batch.agg(F.lit(number).cast("long").alias("lote"), F.max("lancado_em").alias("ate"))
-    ends.write.mode("append").parquet(f"{out_dir}/reached")
+    ends = spark.createDataFrame([(number, end.get["ate"])], "lote bigint, ate string")
+    ends.withColumn("ate", F.col("ate").cast("timestamp_ntz")).write.mode("append").parquet(f"{out_dir}/reached")
+
+
+def stored_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every posting of the log, copies included."""
+    return spark.read.schema(LOG).parquet(f"{out_dir}/postings")
 
 
 def stored_postings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return distinct_versions(spark.read.schema(LOG).parquet(f"{out_dir}/postings"), "attempt_id", "lancado_em")
+    return distinct_versions(stored_log(spark, out_dir), "attempt_id", "lancado_em")
 
 
 def late_postings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The postings that came after their burst was closed."""
-    return distinct_versions(spark.read.schema(LOG).parquet(f"{out_dir}/postings").where("atrasada"), "attempt_id", "lancado_em")
+    return distinct_versions(stored_log(spark, out_dir).where("atrasada"), "attempt_id", "lancado_em")
+
+
+def _department() -> Column:
+    """The department as a key in which null is told apart from every text, the empty one included."""
+    return F.coalesce(F.concat(F.lit("="), "cod_departamento"), F.lit(""))
+
+
+def burst_days(log: DataFrame) -> DataFrame:
+    """The department (``_key``) and day of every posting, with the start of their burst.
+
+    Only the first and last posting of a day can be next to a longer pause, so bursts are
+    told apart on a table with one row per department and day.  Copies do not change it.
+
+    Both scans run over ranges of (department, time), so a department with a large share
+    of all days is split over several tasks."""
+    days = log.groupBy(_department().alias("_key"), F.to_date("lancado_em").alias("_day")).agg(
+        F.min("lancado_em").alias("first"), F.max("lancado_em").alias("last")
+    )
+    linked = with_neighbours(days, "_key", ["first"], ["last"])
+    opened = F.col("_prev").isNull() | (F.col("first") >= F.col("_prev.last") + GAP)
+    starts = linked.where(opened).select("_key", F.col("first").alias("inicio"))
+    placed = as_of(linked.select("_key", "_day", "first"), starts, "_key", "first", "inicio")
+    return placed.select("_key", "_day", F.col("_known.inicio").alias("inicio"))
 
 
-def bursts(postings: DataFrame) -> DataFrame:
+def bursts(postings: DataFrame, days: DataFrame) -> DataFrame:
     """One row per department and burst: postings each less than a gap after the one
-    before.  A null department is one of its own.
-
-    Both scans run over ranges of (department, time), so a department with a large
-    share of all postings is split over several tasks."""
-    # Null is told apart from every text, the empty one included.
-    keyed = postings.withColumn("_key", F.coalesce(F.concat(F.lit("="), "cod_departamento"), F.lit("")))
-    linked = with_neighbours(keyed.select("_key", "lancado_em", "attempt_id"), "_key", ["lancado_em", "attempt_id"], ["lancado_em"])
-    opened = F.col("_prev").isNull() | (F.col("lancado_em") >= F.col("_prev.lancado_em") + GAP)
-    starts = linked.where(opened).select("_key", F.col("lancado_em").alias("inicio"))
-    placed = as_of(keyed, starts, "_key", "lancado_em", "inicio")
-    return placed.groupBy("cod_departamento", F.col("_known.inicio").alias("inicio")).agg(
+    before.  A null department is one of its own.  ``days`` is from ``burst_days``."""
+    placed = postings.join(days, (_department() == F.col("_key")) & F.to_date("lancado_em").eqNullSafe(F.col("_day")))
+    return placed.groupBy("cod_departamento", "inicio").agg(
         F.max("lancado_em").alias("fim"), F.count(F.lit(1)).alias("n_postagens"), F.count_distinct("mat_id").alias("n_alunos")
     )
 
@@ -76,7 +98,9 @@ def run_burst_stream(spark: SparkSession, postings: DataFrame, out_dir: str, che
         .start()
     )
     query.awaitTermination()
-    return bursts(stored_postings(spark, out_dir))
+    # Read back from a table, so that the planner knows how small the days are.
+    days = write_table(burst_days(stored_log(spark, out_dir)), new_run_dir(spark, "burst_days"))
+    return bursts(stored_postings(spark, out_dir), days)
 
 
 def posting_bursts(spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

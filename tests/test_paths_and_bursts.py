@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.courses import frequent_paths
 from cohortlab.sources import RAW_SCHEMAS, read_raw
+from cohortlab.streaming import bursts as burst_streams
 from cohortlab.streaming.bursts import append_batch, late_postings, posting_bursts, run_burst_stream
 from cohortlab.streaming.sources import read_stream
 from tests.compare import rows_of
@@ -67,3 +68,42 @@ def test_a_late_posting_joins_two_bursts(spark):
     assert hours(run_burst_stream(spark, read(), f"{home}/out")) == sorted([("D", 0, 40, 3, 2), ("D", 64, 64, 1, 1), *others])
     append_batch(late, 1, f"{home}/out")  # replayed after a failure
     assert [r.attempt_id for r in late_postings(spark, f"{home}/out").collect()] == [5]
+
+
+def postings_of(spark, rows):
+    """Postings at hours after 2020, given as (attempt, student, department, hour)."""
+    at = lambda h: None if h is None else dt.datetime(2020, 1, 1) + dt.timedelta(hours=h)
+    filled = [(a, s, None, None, None, d, None, None, None, None, at(h), None) for a, s, d, h in rows]
+    return spark.createDataFrame(filled, RAW_SCHEMAS["course_attempts"])
+
+
+def test_bursts_are_told_apart_by_day(spark, monkeypatch):
+    home, scanned = scratch(), []
+    for name in ("with_neighbours", "as_of"):
+        scan = getattr(burst_streams, name)
+        monkeypatch.setattr(burst_streams, name, lambda df, *rest, scan=scan: scanned.append(df.count()) or scan(df, *rest))
+    many = [(a, a % 5, "D", a * 60 / 1000) for a in range(1000)]  # within 60 hours
+    rows = [*many, *many[:9], (1000, 1, "D", 83.9), (1001, 1, "D", 107.9), (1002, 9, "D", 131.8), (1003, None, None, 5), (1004, 3, None, None), (1005, 4, "E", 1)]
+    postings_of(spark, rows).coalesce(1).write.parquet(f"{home}/inbox/0")
+    found = run_burst_stream(spark, read_stream(spark, f"{home}/inbox/*", "course_attempts"), f"{home}/out").collect()
+    hour = lambda t: t and round((t - dt.datetime(2020, 1, 1)).total_seconds() / 3600, 1)
+    got = {(r.cod_departamento, hour(r.inicio)): (hour(r.fim), r.n_postagens, r.n_alunos) for r in found}
+    # A posting without a time belongs to the first burst of its department, whose start is then unknown.
+    assert got == {("D", 0): (83.9, 1001, 5), ("D", 107.9): (131.8, 2, 2), (None, None): (5, 2, 1), ("E", 1): (1, 1, 1)}
+    assert scanned == [9, 9]
+
+
+def test_a_batch_is_read_once(spark):
+    home, reads = scratch(), spark.sparkContext.accumulator(0)
+
+    def seen(t):
+        reads.add(1)
+        return t
+
+    spark.createDataFrame([], burst_streams.REACHED).write.parquet(f"{home}/reached")
+    batch = postings_of(spark, [(a, a, "D", a) for a in range(40)])
+    append_batch(batch.withColumn("lancado_em", F.udf(seen, "timestamp_ntz")("lancado_em")), 0, home)
+    assert reads.value == 40
+    append_batch(batch.where("false"), 1, home)
+    ends = {r.lote: r.ate for r in spark.read.parquet(f"{home}/reached").collect()}
+    assert ends == {0: dt.datetime(2020, 1, 2, 15), 1: None}
