Course paths: gather each student's courses once

Symptom: frequent_course_paths shuffled far more than it read, because every longer path joined the paths so far with all passed courses by student, once to count them and once to keep them.
Evidence: over 5.9 million postings it wrote and read 584 MB of shuffle; of these, about 370 MB came from those joins, from bringing all passes to their course, and from counting paths.
Fix: a student's courses are gathered into one ordered list, and each path keeps the part of the list that comes after it, so longer paths need no join by student. Only common courses and paths are sent to the rows; each needs its share of all students, so more students do not bring more of them.
Effect: at 1 GB of input CPU 1771 -> 1358 s, shuffle 8.09 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8771 -> 5900 s, shuffle 49.83 -> 18.42 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1199 -> 970 s, shuffle 5.07 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -187,24 +187,36 @@ def frequent_paths(steps: DataFrame, person: str, item: str, at: str, share: flo
     """(path, n): every sequence of two or more items that at least ``share`` of
     ``people`` took at strictly increasing times, and how many did.
 
-    ``steps`` has one row per person and item.  Paths grow by one item at a time: those
-    that enough people followed are extended by what the same people took later, so a
-    person is compared only with their own items, and rare paths are never extended."""
-    work_root(steps.sparkSession)
+    ``steps`` has one row per person and item.  A person's steps are gathered once, into a
+    list bounded by the items on offer, and every path a person followed keeps the part of
+    the list that comes after it.  Paths grow by one item of that part at a time, so rows
+    stay where they are; rare paths are never extended."""
+    spark = steps.sparkSession
+    work_root(spark)
     enough = F.col("n") / F.lit(people) >= share
+    # Each common item or path needs its share of all people, so more people do not bring
+    # more of them: they are sent to the rows.
     common = steps.groupBy(item).agg(F.count(F.lit(1)).alias("n")).where(enough)
-    steps = steps.join(common.select(item), item, "left_semi").select(person, item, at).checkpoint()
-    followed = steps.select(person, F.array(item).alias("path"), F.col(at).alias("_last"))
-    found = []
+    steps = steps.dropna(subset=[person, at]).join(F.broadcast(common.select(item)), item, "left_semi")
+    ordered = F.sort_array(F.collect_list(F.struct(F.col(at).alias("at"), F.col(item).alias("item"))))
+    # Short lists can grow into many paths, so they are not put into fewer partitions.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lists = steps.repartition(n, person).groupBy(person).agg(ordered.alias("later")).checkpoint()
+
+    def longer(followed: DataFrame) -> DataFrame:
+        tried = followed.select("*", F.posexplode("later").alias("pos", "step")).where("last is null or step.at > last")
+        rest = F.slice("later", F.col("pos") + 2, F.size("later"))
+        return tried.select(F.concat("path", F.array("step.item")).alias("path"), F.col("step.at").alias("last"), rest.alias("later"))
+
+    nothing = {"path": F.slice(F.col("later.item"), 1, 0), "last": F.lit(None).cast(steps.schema[at].dataType)}
+    followed, found = longer(lists.select("later").withColumns(nothing)), []
     while True:
-        longer = followed.join(steps, person).where(F.col(at) > F.col("_last")).select(
-            person, F.concat("path", F.array(item)).alias("path"), F.col(at).alias("_last")
-        )
-        paths = longer.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(enough).checkpoint()
+        tried = longer(followed)
+        paths = tried.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(enough).checkpoint()
         found.append(paths)
         if paths.isEmpty():
             return reduce(DataFrame.union, found)
-        followed = longer.join(paths.select("path"), "path", "left_semi").checkpoint()
+        followed = tried.where(F.size("later") > 0).join(F.broadcast(paths.select("path")), "path", "left_semi").checkpoint()
 
 
 def frequent_course_paths(spark: SparkSession, source_dir: str, share: float = 0.02) -> DataFrame:

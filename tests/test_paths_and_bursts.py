@@ -39,6 +39,25 @@ def test_paths_equal_trying_all(spark):
     assert frequent_paths(steps.where("false"), "p", "c", "t", 0.2, 0).count() == 0
 
 
+def test_steps_are_gathered_once(spark, monkeypatch):
+    rows = [(p, c, t) for p in range(9) for t, c in enumerate("abcd")]
+    odd = [(None, "a", 1), (None, "b", 2), (1, None, 9), (2, "e", None), (3, "e", None), (20, "a", None), (20, "b", 3)]
+    steps, plans = spark.createDataFrame([*rows, *odd], "p int, c string, t int"), []
+    frame = type(steps)
+    kept = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df, *a))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = frequent_paths(steps, "p", "c", "t", 0.2, 10).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # A step without a person, an item or a time is on no path.
+    assert {"".join(r.path): r.n for r in found} == dict.fromkeys(["ab", "ac", "ad", "bc", "bd", "cd", "abc", "abd", "acd", "bcd", "abcd"], 9)
+    assert sum(plan.count("hashpartitioning(p#") for plan in plans) == 1
+    assert not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_bursts_do_not_depend_on_batches_or_restarts(spark):
     raw, home = read_raw(spark, data_dir("odd"), "course_attempts"), scratch()
     want = rows_of(map(tuple, posting_bursts(spark, data_dir("odd")).collect()))
