@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GENERATION = "geracao"
+OPEN_FILES = 4  # of one task that appends rows
 
 
 def _names(spark: SparkSession, folder: str, marker: str = "") -> list[str]:
@@ -34,9 +35,18 @@ def newest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
 
 
 def append_rows(rows: DataFrame, folder: str, log: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to the current part of the log."""
+    """Add rows to the current part of the log.
+
+    ``partition_by`` is for columns with a few values: a task keeps a file open for each
+    one.  With one file at a time it would first hold and sort all its rows by them."""
     now, _ = newest(rows.sparkSession, folder)
-    rows.withColumn(GENERATION, F.lit(now)).write.mode("append").partitionBy(GENERATION, *partition_by).parquet(f"{folder}/{log}")
+    conf, files = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(files)
+    conf.set(files, max(int(before), OPEN_FILES))
+    try:
+        rows.withColumn(GENERATION, F.lit(now)).write.mode("append").partitionBy(GENERATION, *partition_by).parquet(f"{folder}/{log}")
+    finally:
+        conf.set(files, before)
 
 
 def read_log(spark: SparkSession, folder: str, log: str, schema: str) -> DataFrame:

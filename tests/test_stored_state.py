@@ -15,6 +15,7 @@ from cohortlab.operators.status import current_status, distinct_events, status_a
 from cohortlab.plans.merge import append_postings, fold_postings, merge_attempt_batches, stored_attempts
 from cohortlab.plans.status import clean_event_log, merge_status_batches
 from cohortlab.sources import read_raw, write_table
+from cohortlab.sources.settled import append_rows
 from cohortlab.streaming.status import run_daily_counts
 from tests.compare import rows_of
 from tests.conftest import data_dir
@@ -40,6 +41,24 @@ def test_separate_attempt_merges_equal_one(spark):
     assert merged.count() == whole.count() and merged.exceptAll(whole).count() == 0
 
 
+def test_rows_are_not_sorted_to_be_appended(spark, monkeypatch):
+    # A task sorts its rows by partition only if it may not keep a file open for each one.
+    files, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    writer = type(spark.range(1).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, *a, **b: seen.append(int(spark.conf.get(files))) or write(self, *a, **b))
+    rows, out, before = spark.range(100).withColumn("estado", F.when(F.col("id") % 3 > 0, F.concat(F.lit("r"), F.col("id") % 3))), folder(), spark.conf.get(files)
+    append_rows(rows.coalesce(1), out, "log", ["estado"])
+    append_rows(rows.where("false"), out, "log", ["estado"])
+    assert min(seen) >= 3 and spark.conf.get(files) == before
+    stored = spark.read.parquet(f"{out}/log")
+    assert len(stored.inputFiles()) == 3
+    assert {(r.id, r.estado) for r in stored.collect()} == {(r.id, r.estado) for r in rows.collect()}
+    with pytest.raises(Exception, match="broken"):
+        append_rows(rows.withColumn("id", F.raise_error(F.lit("broken"))), out, "log", ["estado"])
+    assert spark.conf.get(files) == before
+
+
 def test_separate_status_merges_equal_one(spark):
     raw = read_raw(spark, data_dir("odd"), "status_events")
     out = folder()
